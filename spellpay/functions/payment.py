@@ -51,25 +51,30 @@ def to_money(c: Column) -> Column:
     return c.try_cast(MONEY_TYPE)
 
 
-def payment_parts(spell_class: Column, mode: str = "as_written") -> dict[str, Column]:
+def payment_parts(spell_class: Column, mode: str = "as_written", prefix: str = "") -> dict[str, Column]:
     """base_price, excess_days, long_stay_payment and final_payment of a matched stay.
 
-    Expects the rate columns (trf_*, trim_*, trim_pay) and speldur by name.
+    Expects speldur and the rate columns (trf_*, trim_*, trim_pay), the latter
+    named with ``prefix``.
     """
     check_mode(mode)
+
+    def rate(name: str) -> Column:
+        return F.col(prefix + name)
+
     flat = spell_class.isin(DAYCASE, OUTPATIENT)
     base = (
-        F.when(spell_class == DAYCASE, F.col("trf_dayc"))
-        .when(spell_class == OUTPATIENT, F.col("trf_outp"))
-        .when(spell_class == NON_ELECTIVE, F.col("trf_nelec"))
+        F.when(spell_class == DAYCASE, rate("trf_dayc"))
+        .when(spell_class == OUTPATIENT, rate("trf_outp"))
+        .when(spell_class == NON_ELECTIVE, rate("trf_nelec"))
     )
     if mode == CORRECTED:
         flat = flat | (spell_class == SSEM)
-        base = base.when(spell_class == SSEM, F.col("trf_ssem"))
-    base = base.otherwise(F.col("trf_oelec"))
-    trim = F.when(spell_class == NON_ELECTIVE, F.col("trim_nelec")).otherwise(F.col("trim_oelec"))
+        base = base.when(spell_class == SSEM, rate("trf_ssem"))
+    base = base.otherwise(rate("trf_oelec"))
+    trim = F.when(spell_class == NON_ELECTIVE, rate("trim_nelec")).otherwise(rate("trim_oelec"))
     days = F.when(flat, F.lit(0)).otherwise(excess_days(F.col("speldur"), trim))
-    long_stay = F.when(flat, F.lit(0).cast(MONEY_TYPE)).otherwise(to_money(days * F.col("trim_pay")))
+    long_stay = F.when(flat, F.lit(0).cast(MONEY_TYPE)).otherwise(to_money(days * rate("trim_pay")))
     return {
         "base_price": base,
         "excess_days": days,

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spellpay.functions.classify import spell_class
-from spellpay.functions.payment import AS_WRITTEN, check_mode, payment_parts
+from spellpay.functions.payment import AS_WRITTEN, CORRECTED, check_mode, payment_parts
+from spellpay.operators.rates import RATE_VALUE_COLUMNS
 from spellpay.schemas import INTEGER_RANGES
 
 BROADCAST_LIMIT_CONF = "spellpay.rates.broadcastMaxRows"
@@ -30,18 +31,6 @@ STAY_OUT_OF_RANGE = "stay_out_of_range"
 NULL_PAYMENT = "null_payment"
 PAYMENT_REASONS = (AGE_OUT_OF_RANGE, STAY_OUT_OF_RANGE, NULL_PAYMENT)
 
-RATE_VALUE_COLUMNS = (
-    "trf_outp",
-    "trf_dayc",
-    "trf_oelec",
-    "trf_nelec",
-    "trim_oelec",
-    "trim_nelec",
-    "trim_pay",
-    "ssem_valid",
-    "ssem_pc",
-    "trf_ssem",
-)
 
 
 def broadcast_limit(df: DataFrame) -> int:
@@ -72,8 +61,9 @@ def match_rates(
     With ``by_period=False`` a spell matches every rate row of its code,
     whatever the dates (used to reprice the same activity under each year).
     """
+    extra = [c for c in rates.columns if c not in ("HRGcode", "dt_effect", "dt_expire")]
     r = guarded_broadcast(rates, rate_rows_bound, max_broadcast_rows).select(
-        F.col("HRGcode").alias("_rate_code"), "dt_effect", "dt_expire", *RATE_VALUE_COLUMNS
+        F.col("HRGcode").alias("_rate_code"), "dt_effect", "dt_expire", *extra
     )
     condition = spells["HRGcode"] == r["_rate_code"]
     if by_period:
@@ -107,6 +97,22 @@ def price_matched(matched: DataFrame, mode: str = AS_WRITTEN) -> DataFrame:
     return priced.withColumn("reason", payment_reason(F.col("final_payment")))
 
 
+def price_matched_both_modes(matched: DataFrame, prefix: str = "c_") -> DataFrame:
+    """Matched rows (as-written rate columns plus corrected ones under ``prefix``) priced
+    both ways: the as-written parts by their plain names, the corrected final payment and
+    reason as ``<prefix>final_payment`` and ``<prefix>reason``."""
+    classed = matched.withColumn("spell_class", class_column())
+    written = payment_parts(F.col("spell_class"), AS_WRITTEN)
+    corrected = payment_parts(F.col("spell_class"), CORRECTED, prefix=prefix)
+    priced = classed.withColumns(written).withColumn(prefix + "final_payment", corrected["final_payment"])
+    return priced.withColumns(
+        {
+            "reason": payment_reason(F.col("final_payment")),
+            prefix + "reason": payment_reason(F.col(prefix + "final_payment")),
+        }
+    )
+
+
 def price_spells(spells: DataFrame, rates: DataFrame, mode: str = AS_WRITTEN) -> DataFrame:
     """Every (spell row, matching rate row) with class, payment parts and reason."""
     return price_matched(match_rates(spells, rates), mode)

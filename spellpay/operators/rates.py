@@ -41,6 +41,19 @@ TRIM_POINT_RANGE = (0, 32767)
 MAX_CODE_LENGTH = 6
 MAX_FLAG_LENGTH = 3
 RATE_CARD_COLUMNS = tuple(f.name for f in RATE_CARD_SCHEMA.fields)
+# Columns whose values depend on the conversion mode.
+RATE_VALUE_COLUMNS = (
+    "trf_outp",
+    "trf_dayc",
+    "trf_oelec",
+    "trf_nelec",
+    "trim_oelec",
+    "trim_nelec",
+    "trim_pay",
+    "ssem_valid",
+    "ssem_pc",
+    "trf_ssem",
+)
 
 
 def normalise_code(c: Column) -> Column:
@@ -91,8 +104,8 @@ def _guarded(cell: str, value: str, error: str, filler: str) -> tuple[str, str]:
     )
 
 
-def convert_sheet(sheet: DataFrame, period: RatePeriod, mode: str = AS_WRITTEN) -> DataFrame:
-    """Typed rate columns of one sheet (short-named text columns) plus ``_bad``.
+def sheet_column_sql(period: RatePeriod, mode: str = AS_WRITTEN) -> dict[str, str]:
+    """SQL of each converted column of one sheet, plus ``_bad``.
 
     ``_bad`` is the struct (column, reason) of the first cell, in sheet order,
     that fails; NULL for a row that enters the rate card.  A cell counts only
@@ -165,7 +178,40 @@ def convert_sheet(sheet: DataFrame, period: RatePeriod, mode: str = AS_WRITTEN)
         "trf_ssem": f"CASE WHEN NOT {flag_no} THEN {price_value} END",
         "_bad": f"coalesce({first_bad})",
     }
-    return sheet.select(*[F.expr(sql).alias(name) for name, sql in columns.items()])
+    return columns
+
+
+def convert_sheet(sheet: DataFrame, period: RatePeriod, mode: str = AS_WRITTEN) -> DataFrame:
+    """Typed rate columns of one sheet (short-named text columns) plus ``_bad``."""
+    return sheet.select(*[F.expr(sql).alias(name) for name, sql in sheet_column_sql(period, mode).items()])
+
+
+def convert_sheet_both_modes(sheet: DataFrame, period: RatePeriod, prefix: str = "c_") -> DataFrame:
+    """As-written columns plus the corrected values of the rate columns under ``prefix``.
+
+    One pass over the sheet rows yields both conversions side by side, so the
+    two modes price exactly the same rate rows.  ``_bad`` covers both modes.
+    """
+    written = sheet_column_sql(period, AS_WRITTEN)
+    corrected = sheet_column_sql(period, CORRECTED)
+    columns = [F.expr(sql).alias(name) for name, sql in written.items() if name != "_bad"]
+    columns += [F.expr(corrected[name]).alias(prefix + name) for name in RATE_VALUE_COLUMNS]
+    columns.append(F.expr(f"coalesce({written['_bad']}, {corrected['_bad']})").alias("_bad"))
+    return sheet.select(*columns)
+
+
+def build_rate_card_both_modes(
+    sheets: DataFrame, periods: tuple[RatePeriod, ...] = DEFAULT_PERIODS, prefix: str = "c_"
+) -> DataFrame:
+    """Rate card rows accepted in both modes, with the corrected values under ``prefix``."""
+    frames = [
+        convert_sheet_both_modes(sheets.where(F.col("sheet_year") == p.label), p, prefix) for p in periods
+    ]
+    return (
+        reduce(DataFrame.unionByName, frames)
+        .where(F.col("_bad").isNull())
+        .select(*RATE_CARD_COLUMNS, *[prefix + c for c in RATE_VALUE_COLUMNS])
+    )
 
 
 def convert_sheets(
