@@ -54,7 +54,7 @@ def _payments_by_hrg(rows: DataFrame) -> DataFrame:
             F.count_distinct("hesid", "spell").alias("spells"),
             _total().alias("total_payment"),
         )
-        .withColumn("mean_payment", (F.col("total_payment") / F.col("payment_rows")).cast("double"))
+        .withColumn("mean_payment", F.col("total_payment").cast("double") / F.col("payment_rows"))
     )
 
 
@@ -144,7 +144,8 @@ def long_stay_excess_by_hrg(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn(
             "long_stay_share",
             F.when(
-                F.col("payment_total") != 0, (F.col("long_stay_total") / F.col("payment_total")).cast("double")
+                F.col("payment_total") != 0,
+                F.col("long_stay_total").cast("double") / F.col("payment_total").cast("double"),
             ),
         )
     )
