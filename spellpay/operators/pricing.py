@@ -118,6 +118,13 @@ def price_spells(spells: DataFrame, rates: DataFrame, mode: str = AS_WRITTEN) ->
     return price_matched(match_rates(spells, rates), mode)
 
 
+def price_spells_bounded(
+    spells: DataFrame, rates: DataFrame, mode: str = AS_WRITTEN, rate_rows_bound: int | None = None
+) -> DataFrame:
+    """price_spells with a known upper bound on the rate card's rows for the broadcast check."""
+    return price_matched(match_rates(spells, rates, rate_rows_bound=rate_rows_bound), mode)
+
+
 def recorded_payments(priced: DataFrame) -> DataFrame:
     """The priced rows whose payment is recorded."""
     return priced.where(F.col("reason").isNull())
