@@ -12,6 +12,8 @@ whole step is a single narrow (shuffle-free) stage.
 
 from __future__ import annotations
 
+import itertools
+
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ class InvalidRows(ValueError):
 
 
 TEXT_PREFIX = "_txt_"
+# Observation names must be unique within a query plan.
+_OBSERVATIONS = itertools.count()
 
 
 def check_episodes(raw: DataFrame) -> DataFrame:
@@ -49,7 +53,15 @@ def check_episodes(raw: DataFrame) -> DataFrame:
         *[F.expr(cell_sql.value_sql(r, TEXT_PREFIX + r.name)).alias(r.name) for r in EPISODE_RULES],
     )
     valid = " AND ".join(cell_sql.ok_sql(r, r.name, TEXT_PREFIX + r.name) for r in EPISODE_RULES)
-    return typed.withColumn("_valid", F.expr(valid))
+    # The row counts are published as observed metrics of the run.  Observing
+    # here also keeps Catalyst from inlining all 34 checks into one filter
+    # predicate below this projection: as a projection Spark splits them into
+    # small generated methods, which ran about three times faster.
+    return typed.withColumn("_valid", F.expr(valid)).observe(
+        f"episode_checks_{next(_OBSERVATIONS)}",
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(~F.col("_valid"), F.lit(1))).alias("invalid_rows"),
+    )
 
 
 def with_errors(checked: DataFrame) -> DataFrame:
