@@ -57,7 +57,13 @@ def _load(spark: SparkSession, source: str | DataFrame, fmt: str, csv_schema=Non
     if fmt == "parquet":
         return spark.read.parquet(source)
     if fmt == "csv":
-        reader = spark.read.option("header", True).option("encoding", "UTF-8")
+        # Cells are kept exactly as received: no trimming, no type inference.
+        reader = (
+            spark.read.option("header", True)
+            .option("encoding", "UTF-8")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+        )
         if csv_schema is not None:
             reader = reader.schema(csv_schema)
         return reader.csv(source)
