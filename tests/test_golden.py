@@ -220,3 +220,21 @@ def test_money_and_percent_conventions(spark, sheets):
     assert card[("DD04D", 2017)]["trf_nelec"] == Decimal("0.0000")
     assert card[("DD04D", 2017)]["trf_ssem"] is None
     assert card[("CC03C", 2017)]["trim_oelec"] is None
+
+
+def test_sql_function_matches_column_classifier(spark):
+    from spellpay.functions import sql_functions
+
+    sql_functions.register(spark)
+    methods = ["11", "12", "13", "21", "28", "2a", "2D", "26", "31", None]
+    rows = list(product(methods, [0, 18, 19, None], [1, 2, None], [-1, 0, 1, 2, None], ["Yes", "yes ", "No", None]))
+    df = spark.createDataFrame(rows, "admimeth string, admiage int, classpat int, speldur int, ssem_valid string")
+    df.createOrReplaceTempView("classifier_grid")
+    via_sql = spark.sql(
+        "SELECT spell_class(admimeth, admiage, classpat, speldur, ssem_valid) AS c, * FROM classifier_grid"
+    )
+    via_columns = via_sql.withColumn(
+        "expected",
+        spell_class(F.col("admimeth"), F.col("admiage"), F.col("classpat"), F.col("speldur"), F.col("ssem_valid")),
+    )
+    assert via_columns.where("c <> expected").count() == 0
