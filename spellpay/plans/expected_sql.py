@@ -604,3 +604,19 @@ FROM (
 
 PREPROCESS_INPUTS_SQL = pricing_stages() + """SELECT 'episodes' AS table_name, count(*) AS row_count FROM episodes
 UNION ALL SELECT 'rate_card', count(*) FROM rate_card"""
+
+EMERGENCY_READMISSIONS_SQL = pricing_stages(False, """stays AS (
+  SELECT DISTINCT hesid, spell, spelstart, spelend, admimeth FROM spells
+)""", """pairs AS (
+  SELECT r.hesid, r.spell, p.spell AS prior_spell, p.spelend AS prior_end,
+         CAST(date_diff('day', CAST(p.spelend AS DATE), CAST(r.spelstart AS DATE)) AS INTEGER) AS days
+  FROM stays r JOIN stays p ON r.hesid = p.hesid AND r.spell <> p.spell
+  WHERE upper(trim(r.admimeth)) IN ('21','22','23','24','25','28','2A','2B','2C','2D')
+    AND p.spelend <= r.spelstart
+    AND date_diff('day', CAST(p.spelend AS DATE), CAST(r.spelstart AS DATE)) BETWEEN 0 AND 30
+)""") + """SELECT hesid, spell, prior_spell, days AS days_since_discharge,
+  (SELECT CAST(sum(final_payment) AS DECIMAL(38,4)) FROM recorded x WHERE x.hesid = q.hesid AND x.spell = q.spell)
+    AS readmission_payment
+FROM (SELECT *, row_number() OVER (PARTITION BY hesid, spell ORDER BY prior_end DESC, prior_spell DESC) AS position
+      FROM pairs) q
+WHERE position = 1"""

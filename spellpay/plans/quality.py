@@ -320,3 +320,65 @@ def overlapping_spells(spark: SparkSession, data_dir: str) -> DataFrame:
         F.greatest("p_spell", "q_spell").alias("spell_b"),
         F.datediff(F.to_date(F.least("p_end", "q_end")), F.to_date("p_start")).alias("overlap_days"),
     )
+
+
+READMISSION_DAYS = 30
+
+
+def emergency_readmissions(spark: SparkSession, data_dir: str, within_days: int = READMISSION_DAYS) -> DataFrame:
+    """Emergency admissions within ``within_days`` of the same patient's previous discharge.
+
+    One row per emergency stay with a prior stay of the patient discharged on
+    or before its admission and at most ``within_days`` calendar days earlier;
+    the prior stay is the latest such discharge (ties: higher spell number).
+    readmission_payment totals the recorded payments of the readmitted stay.
+
+    Each prior stay is keyed by the month of its discharge; each emergency
+    stay probes only the (at most two) months its look-back window spans, so
+    no patient's stays are paired all against all.
+    """
+    from spellpay.functions.classify import EMERGENCY_METHODS
+
+    inputs = _inputs(spark, data_dir)
+    spell_rows = pipeline.spell_rows(inputs)
+    stays = spell_rows.select("hesid", "spell", "spelstart", "spelend", "admimeth").dropDuplicates(["hesid", "spell"])
+    prior = stays.select(
+        "hesid",
+        F.col("spell").alias("prior_spell"),
+        F.col("spelend").alias("prior_end"),
+        F.trunc(F.to_date("spelend"), "month").alias("month"),
+    )
+    start_day = F.to_date("spelstart")
+    readmitted = stays.where(F.upper(F.trim("admimeth")).isin(*EMERGENCY_METHODS)).select(
+        "hesid",
+        "spell",
+        "spelstart",
+        F.explode(
+            F.sequence(
+                F.trunc(F.date_sub(start_day, within_days), "month"),
+                F.trunc(start_day, "month"),
+                F.expr("INTERVAL 1 MONTH"),
+            )
+        ).alias("month"),
+    )
+    days = F.datediff(F.to_date("spelstart"), F.to_date("prior_end"))
+    pairs = readmitted.join(prior, ["hesid", "month"]).where(
+        (F.col("prior_spell") != F.col("spell"))
+        & (F.col("prior_end") <= F.col("spelstart"))
+        & days.between(0, within_days)
+    )
+    latest = pairs.groupBy("hesid", "spell").agg(
+        F.max(F.struct("prior_end", "prior_spell")).alias("p"), F.first("spelstart").alias("spelstart")
+    )
+    paid = (
+        pricing.recorded_payments(pipeline.priced_rows(inputs))
+        .groupBy("hesid", "spell")
+        .agg(F.sum("final_payment").cast("decimal(38,4)").alias("readmission_payment"))
+    )
+    return latest.join(paid, ["hesid", "spell"], "left").select(
+        "hesid",
+        "spell",
+        F.col("p.prior_spell").alias("prior_spell"),
+        F.datediff(F.to_date("spelstart"), F.to_date("p.prior_end")).alias("days_since_discharge"),
+        "readmission_payment",
+    )

@@ -39,6 +39,7 @@ REPORTS = [
     (quality, "episode_continuity_gaps"),
     (quality, "unfinished_episode_spells"),
     (quality, "admission_start_mismatch"),
+    (quality, "emergency_readmissions"),
 ]
 IDS = [name for _, name in REPORTS]
 
