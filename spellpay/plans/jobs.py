@@ -18,6 +18,7 @@ a rerun rebuilds everything from scratch.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,8 +86,21 @@ def run_pricing(
     where = _run_locations(spark, job)
     inputs = pipeline.Inputs.from_dir(spark, data_dir)
 
-    priced = pipeline.priced_rows(inputs, mode, strict=strict)
-    sinks.replace_table(priced.select(*PRICED_STAGE_COLUMNS), where.priced)
+    priced = pipeline.priced_rows(inputs, mode, strict=strict).select(*PRICED_STAGE_COLUMNS)
+    invalid = conform.invalid_episodes(pipeline.checked_episodes(inputs))
+    if strict:
+        # Any invalid episode fails this write (and the run) before anything is replaced.
+        sinks.replace_table(priced, where.priced)
+    else:
+        # Two independent passes over the extract: submitted together so the
+        # scheduler overlaps them instead of running one after the other.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            writes = [
+                pool.submit(sinks.replace_table, priced, where.priced),
+                pool.submit(sinks.replace_table, invalid, where.quarantined_episodes),
+            ]
+            for write in writes:
+                write.result()
     staged = sinks.read_table(spark, where.priced)
 
     rejected = pricing.quarantined_payments(staged)
@@ -94,9 +108,7 @@ def run_pricing(
         bad = rejected.select("reason").first()
         if bad is not None:
             raise InvalidRows(f"priced row cannot be recorded: {bad['reason']}")
-
-    invalid = conform.invalid_episodes(pipeline.checked_episodes(inputs))
-    sinks.replace_table(invalid, where.quarantined_episodes)
+        sinks.replace_table(invalid, where.quarantined_episodes)
     sinks.replace_table(
         rejected.select("spell", "hesid", "HRGcode", "dt_effect", "spell_class", "reason"),
         where.quarantined_payments,
