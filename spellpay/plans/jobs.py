@@ -61,12 +61,12 @@ class PricingRun:
     quarantined_episodes: str
 
 
-def _run_locations(spark: SparkSession, job: str) -> PricingRun:
+def _run_locations(spark: SparkSession, job: str, data_dir: str) -> PricingRun:
     return PricingRun(
-        payments=sinks.table_location(spark, job, "payments"),
-        priced=sinks.table_location(spark, job, "working_priced"),
-        quarantined_payments=sinks.table_location(spark, job, "quarantined_payments"),
-        quarantined_episodes=sinks.table_location(spark, job, "quarantined_episodes"),
+        payments=sinks.table_location(spark, job, "payments", data_dir),
+        priced=sinks.table_location(spark, job, "working_priced", data_dir),
+        quarantined_payments=sinks.table_location(spark, job, "quarantined_payments", data_dir),
+        quarantined_episodes=sinks.table_location(spark, job, "quarantined_episodes", data_dir),
     )
 
 
@@ -83,7 +83,7 @@ def run_pricing(
     if on_invalid not in (QUARANTINE, ERROR):
         raise ValueError(f"on_invalid must be {QUARANTINE!r} or {ERROR!r}")
     strict = on_invalid == ERROR
-    where = _run_locations(spark, job)
+    where = _run_locations(spark, job, data_dir)
     inputs = pipeline.Inputs.from_dir(spark, data_dir)
 
     priced = pipeline.priced_rows(inputs, mode, strict=strict).select(*PRICED_STAGE_COLUMNS)
@@ -139,9 +139,9 @@ def publish_payments(spark: SparkSession, data_dir: str, on_invalid: str = QUARA
 
 def preprocess_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed episodes, their quarantine and the rate card; report rows written."""
-    episodes_path = sinks.table_location(spark, "preprocess_inputs", "episodes")
-    rates_path = sinks.table_location(spark, "preprocess_inputs", "rate_card")
-    quarantine_path = sinks.table_location(spark, "preprocess_inputs", "quarantined_episodes")
+    episodes_path = sinks.table_location(spark, "preprocess_inputs", "episodes", data_dir)
+    rates_path = sinks.table_location(spark, "preprocess_inputs", "rate_card", data_dir)
+    quarantine_path = sinks.table_location(spark, "preprocess_inputs", "quarantined_episodes", data_dir)
     inputs = pipeline.Inputs.from_dir(spark, data_dir)
     checked = pipeline.checked_episodes(inputs)
     sinks.replace_table(ids.with_dense_ids(conform.valid_episodes(checked), "hid"), episodes_path)
@@ -164,8 +164,8 @@ def write_clustered_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the spells as read back from their clustered table.
     """
-    spells_path = sinks.table_location(spark, "write_clustered_spells", "spells")
-    rates_path = sinks.table_location(spark, "write_clustered_spells", "rate_card")
+    spells_path = sinks.table_location(spark, "write_clustered_spells", "spells", data_dir)
+    rates_path = sinks.table_location(spark, "write_clustered_spells", "rate_card", data_dir)
     inputs = pipeline.Inputs.from_dir(spark, data_dir)
     sinks.write_clustered(pipeline.spell_rows(inputs), spells_path, ("HRGcode", "spelend"))
     sinks.write_clustered(

@@ -7,6 +7,9 @@ that a cluster's shared storage is used:
 2. otherwise ``<spark.checkpoint.dir>/spellpay``, the cluster's shared folder;
 3. otherwise ``<spark.sql.warehouse.dir>/spellpay``.
 
+Each job's tables live in ``<root>/<job>/<input tag>/``, the tag being a
+short hash of the input location, so runs over different inputs stay apart.
+
 A table is always replaced as a whole (``mode("overwrite")``), never appended
 to, so a rerun gives the same table and a rerun after a failed write rebuilds
 it completely.  Jobs validate their rows before they replace a result table.
@@ -14,6 +17,8 @@ it completely.  Jobs validate their rows before they replace a result table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "spellpay.output.dir"
@@ -30,8 +35,15 @@ def output_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/spellpay"
 
 
-def table_location(spark: SparkSession, job: str, table: str) -> str:
-    return f"{output_root(spark)}/{job}/{table}"
+def source_tag(source: str) -> str:
+    """Short stable name for an input location, so runs over different inputs never share tables."""
+    return hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def table_location(spark: SparkSession, job: str, table: str, source: str | None = None) -> str:
+    """Location of one of a job's tables; with ``source``, the tables of that input's runs."""
+    scope = f"{job}/{source_tag(source)}" if source else job
+    return f"{output_root(spark)}/{scope}/{table}"
 
 
 def replace_table(df: DataFrame, path: str, sort_within: tuple[str, ...] = ()) -> None:

@@ -28,7 +28,7 @@ def test_strict_mode_keeps_previous_table(spark, sf001):
     with pytest.raises(Exception) as failure:
         jobs.publish_payments(spark, sf001, on_invalid="error")
     assert isinstance(failure.value, InvalidRows) or "invalid episode row" in str(failure.value)
-    path = sinks.table_location(spark, "publish_payments", "payments")
+    path = sinks.table_location(spark, "publish_payments", "payments", sf001)
     assert spark_rows(spark.read.parquet(path)) == good
 
 
@@ -36,9 +36,9 @@ def test_calculate_payments_writes_quarantines(spark, sf001):
     payments = jobs.calculate_payments(spark, sf001)
     con = duck(sf001)
     assert_same_rows(payments, con, E.CALCULATE_PAYMENTS_SQL)
-    quarantined = spark.read.parquet(sinks.table_location(spark, "calculate_payments", "quarantined_payments"))
+    quarantined = spark.read.parquet(sinks.table_location(spark, "calculate_payments", "quarantined_payments", sf001))
     assert_same_rows(quarantined, con, E.QUARANTINED_PAYMENTS_SQL)
-    episodes = spark.read.parquet(sinks.table_location(spark, "calculate_payments", "quarantined_episodes"))
+    episodes = spark.read.parquet(sinks.table_location(spark, "calculate_payments", "quarantined_episodes", sf001))
     assert_same_rows(episodes, con, E.QUARANTINE_INVALID_EPISODES_SQL)
 
 
@@ -46,7 +46,7 @@ def test_corrected_run_has_its_own_table(spark, sf001):
     jobs.calculate_payments(spark, sf001)
     corrected = jobs.calculate_payments_corrected(spark, sf001)
     assert_same_rows(corrected, duck(sf001), E.CALCULATE_PAYMENTS_CORRECTED_SQL)
-    written = spark.read.parquet(sinks.table_location(spark, "calculate_payments", "payments"))
+    written = spark.read.parquet(sinks.table_location(spark, "calculate_payments", "payments", sf001))
     assert_same_rows(written, duck(sf001), E.CALCULATE_PAYMENTS_SQL)
 
 
@@ -56,7 +56,7 @@ def test_preprocess_inputs_counts_and_rerun(spark, sf001):
     assert first == again
     want = dict(duck(sf001).sql(E.PREPROCESS_INPUTS_SQL).fetchall())
     assert first == want
-    episodes = spark.read.parquet(sinks.table_location(spark, "preprocess_inputs", "episodes"))
+    episodes = spark.read.parquet(sinks.table_location(spark, "preprocess_inputs", "episodes", sf001))
     assert sorted(r["hid"] for r in episodes.select("hid").collect()) == list(range(1, want["episodes"] + 1))
 
 
@@ -76,8 +76,8 @@ def _file_key_ranges(path: str, keys: list[str]):
 def test_clustered_spells_layout(spark, sf001):
     spells = jobs.write_clustered_spells(spark, sf001)
     assert_same_rows(spells, duck(sf001), E.BUILD_SPELLS_SQL)
-    ranges = _file_key_ranges(sinks.table_location(spark, "write_clustered_spells", "spells"), ["HRGcode", "spelend"])
+    ranges = _file_key_ranges(sinks.table_location(spark, "write_clustered_spells", "spells", sf001), ["HRGcode", "spelend"])
     ranges.sort()
     for (_, high), (low, _) in zip(ranges, ranges[1:]):
         assert high <= low, "files hold disjoint, ordered key ranges"
-    _file_key_ranges(sinks.table_location(spark, "write_clustered_spells", "rate_card"), ["HRGcode", "dt_effect", "dt_expire"])
+    _file_key_ranges(sinks.table_location(spark, "write_clustered_spells", "rate_card", sf001), ["HRGcode", "dt_effect", "dt_expire"])
