@@ -70,15 +70,3 @@ def spell_class(
         .when(f["planned"], F.lit(ORD_ELECTIVE))
         .otherwise(F.lit(OTHER))
     )
-
-
-def spell_class_of(df_cols: dict[str, Column] | None = None) -> Column:
-    """spell_class over the standard column names of a spell joined to its rate."""
-    c = df_cols or {}
-    return spell_class(
-        c.get("admimeth", F.col("admimeth")),
-        c.get("admiage", F.col("admiage")),
-        c.get("classpat", F.col("classpat")),
-        c.get("speldur", F.col("speldur")),
-        c.get("ssem_valid", F.col("ssem_valid")),
-    )

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from spellpay.functions.classify import spell_class
 from spellpay.functions.payment import AS_WRITTEN, CORRECTED, check_mode, payment_parts
-from spellpay.operators.rates import RATE_VALUE_COLUMNS
 from spellpay.schemas import INTEGER_RANGES
 
 BROADCAST_LIMIT_CONF = "spellpay.rates.broadcastMaxRows"

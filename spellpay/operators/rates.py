@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from spellpay.functions.cells import INTEGER_PATTERN, NUMBER_PATTERN
 from spellpay.functions.payment import AS_WRITTEN, CORRECTED, check_mode
-from spellpay.schemas import MISSING, OUT_OF_RANGE, RATE_CARD_SCHEMA, SHEET_SHORT_NAMES, TOO_LONG, UNPARSEABLE
+from spellpay.schemas import MISSING, OUT_OF_RANGE, RATE_CARD_SCHEMA, TOO_LONG, UNPARSEABLE
 from spellpay.sources.readers import DEFAULT_PERIODS, RatePeriod
 
 TRIM_POINT_RANGE = (0, 32767)
@@ -254,16 +254,3 @@ def period_labels(periods: tuple[RatePeriod, ...] = DEFAULT_PERIODS) -> Column:
         cond = F.col("dt_effect") == F.lit(p.effective).cast("timestamp_ntz")
         expr = F.when(cond, F.lit(p.label)) if expr is None else expr.when(cond, F.lit(p.label))
     return expr
-
-
-__all__ = [
-    "AS_WRITTEN",
-    "CORRECTED",
-    "SHEET_SHORT_NAMES",
-    "build_rate_card",
-    "convert_sheet",
-    "convert_sheets",
-    "normalise_code",
-    "period_labels",
-    "rate_sheet_rejects",
-]
