@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spellpay.functions import cell_sql
 from spellpay.functions.cells import INTEGER_PATTERN, NUMBER_PATTERN
-from spellpay.operators import conform, pricing, spells
+from spellpay.operators import conform, intervals, pricing, spells
 from spellpay.plans import pipeline
 from spellpay.plans.pipeline import Inputs
 from spellpay.schemas import EPISODE_COLUMNS, EPISODE_RULES, SHEET_SHORT_NAMES
@@ -276,50 +276,9 @@ def unknown_hrg_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlapping_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of one patient's stays that overlap in time.
-
-    A pair overlaps when each starts strictly before the other ends, so the
-    later start lies inside the other stay.  Each stay is probed once, in
-    the calendar month of its start, against the stays covering that month:
-    no patient's stays are paired all against all, and each overlapping pair
-    is found exactly once (in the month of its later start).
-    """
+    """Pairs of one patient's stays that overlap in time."""
     stays = spells.spell_ends(pipeline.spell_rows(_inputs(spark, data_dir)))
-    probe = stays.select(
-        "hesid",
-        F.col("spell").alias("p_spell"),
-        F.col("spelstart").alias("p_start"),
-        F.col("spelend").alias("p_end"),
-        F.trunc(F.to_date("spelstart"), "month").alias("month"),
-    )
-    covering = stays.where(F.col("spelend") > F.col("spelstart")).select(
-        "hesid",
-        F.col("spell").alias("q_spell"),
-        F.col("spelstart").alias("q_start"),
-        F.col("spelend").alias("q_end"),
-        F.explode(
-            F.sequence(
-                F.trunc(F.to_date("spelstart"), "month"),
-                F.trunc(F.to_date("spelend"), "month"),
-                F.expr("INTERVAL 1 MONTH"),
-            )
-        ).alias("month"),
-    )
-    later_start = (F.col("q_start") < F.col("p_start")) | (
-        (F.col("q_start") == F.col("p_start")) & (F.col("q_spell") < F.col("p_spell"))
-    )
-    pairs = probe.join(covering, ["hesid", "month"]).where(
-        later_start
-        & (F.col("q_spell") != F.col("p_spell"))
-        & (F.col("p_start") < F.col("q_end"))
-        & (F.col("q_start") < F.col("p_end"))
-    )
-    return pairs.select(
-        "hesid",
-        F.least("p_spell", "q_spell").alias("spell_a"),
-        F.greatest("p_spell", "q_spell").alias("spell_b"),
-        F.datediff(F.to_date(F.least("p_end", "q_end")), F.to_date("p_start")).alias("overlap_days"),
-    )
+    return intervals.overlapping_pairs(stays)
 
 
 READMISSION_DAYS = 30
@@ -333,9 +292,10 @@ def emergency_readmissions(spark: SparkSession, data_dir: str, within_days: int
     the prior stay is the latest such discharge (ties: higher spell number).
     readmission_payment totals the recorded payments of the readmitted stay.
 
-    Each prior stay is keyed by the month of its discharge; each emergency
-    stay probes only the (at most two) months its look-back window spans, so
-    no patient's stays are paired all against all.
+    Each prior stay is keyed by the day of its discharge; each emergency stay
+    probes the ``within_days + 1`` days of its look-back window, so it meets
+    only stays discharged inside that window and no patient's stays are
+    paired all against all.
     """
     from spellpay.functions.classify import EMERGENCY_METHODS
 
@@ -346,23 +306,17 @@ def emergency_readmissions(spark: SparkSession, data_dir: str, within_days: int
         "hesid",
         F.col("spell").alias("prior_spell"),
         F.col("spelend").alias("prior_end"),
-        F.trunc(F.to_date("spelend"), "month").alias("month"),
+        F.to_date("spelend").alias("day"),
     )
     start_day = F.to_date("spelstart")
     readmitted = stays.where(F.upper(F.trim("admimeth")).isin(*EMERGENCY_METHODS)).select(
         "hesid",
         "spell",
         "spelstart",
-        F.explode(
-            F.sequence(
-                F.trunc(F.date_sub(start_day, within_days), "month"),
-                F.trunc(start_day, "month"),
-                F.expr("INTERVAL 1 MONTH"),
-            )
-        ).alias("month"),
+        F.explode(F.sequence(F.date_sub(start_day, within_days), start_day)).alias("day"),
     )
     days = F.datediff(F.to_date("spelstart"), F.to_date("prior_end"))
-    pairs = readmitted.join(prior, ["hesid", "month"]).where(
+    pairs = readmitted.join(prior, ["hesid", "day"]).where(
         (F.col("prior_spell") != F.col("spell"))
         & (F.col("prior_end") <= F.col("spelstart"))
         & days.between(0, within_days)
