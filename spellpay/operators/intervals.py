@@ -1,27 +1,38 @@
 """Interval operators over a patient's stays, without pairing every stay with every other.
 
 A stay is the half-open interval [spelstart, spelend).  Pairs are found by
-keying intervals on calendar days: a probe row meets only the intervals that
-cover (or end inside) the days it looks at, so the work follows the number of
-real neighbours, not the square of a patient's stays.
+keying intervals on calendar weeks: a probe row meets only the intervals that
+cover (or end inside) the weeks it looks at, so the work follows the number
+of a patient's stays in progress around the probe, not the square of all
+its stays.  A stay contributes one row per week it spans, bounded by its
+length; weeks rather than days keep multi-year stays to a few hundred rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def week_start(day: Column) -> Column:
+    """The Monday on or before a date (no time zone involved)."""
+    return F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+
+
+def weeks_between(first: Column, last: Column) -> Column:
+    """Array of the week starts from the week of ``first`` to the week of ``last``."""
+    return F.sequence(week_start(first), week_start(last), F.expr("INTERVAL 7 DAYS"))
+
+
 def overlapping_pairs(stays: DataFrame) -> DataFrame:
     """Pairs of one patient's stays that overlap in time.
 
     A pair overlaps when each starts strictly before the other ends, so the
-    later start lies inside the other stay.  Each stay is probed once, on the
-    day it starts, against the stays covering that day (a stay covers each
-    day from its start to its end).  No patient's stays are paired all
-    against all: a probe meets only the stays in progress on its start day,
-    and each overlapping pair is found exactly once (on the day of its later
-    start).  The day rows of a stay are bounded by its length.
+    later start lies inside the other stay.  Each stay is probed once, in the
+    week it starts, against the stays covering that week.  No patient's stays
+    are paired all against all: a probe meets only the stays in progress that
+    week, and each overlapping pair is found exactly once (in the week of its
+    later start).
 
     ``stays`` has one row per (hesid, spell) with spelstart and spelend.
     Returns hesid, spell_a (the smaller spell number), spell_b and
@@ -32,19 +43,19 @@ def overlapping_pairs(stays: DataFrame) -> DataFrame:
         F.col("spell").alias("p_spell"),
         F.col("spelstart").alias("p_start"),
         F.col("spelend").alias("p_end"),
-        F.to_date("spelstart").alias("day"),
+        week_start(F.to_date("spelstart")).alias("week"),
     )
     covering = stays.where(F.col("spelend") > F.col("spelstart")).select(
         "hesid",
         F.col("spell").alias("q_spell"),
         F.col("spelstart").alias("q_start"),
         F.col("spelend").alias("q_end"),
-        F.explode(F.sequence(F.to_date("spelstart"), F.to_date("spelend"))).alias("day"),
+        F.explode(weeks_between(F.to_date("spelstart"), F.to_date("spelend"))).alias("week"),
     )
     later_start = (F.col("q_start") < F.col("p_start")) | (
         (F.col("q_start") == F.col("p_start")) & (F.col("q_spell") < F.col("p_spell"))
     )
-    pairs = probe.join(covering, ["hesid", "day"]).where(
+    pairs = probe.join(covering, ["hesid", "week"]).where(
         later_start
         & (F.col("q_spell") != F.col("p_spell"))
         & (F.col("p_start") < F.col("q_end"))

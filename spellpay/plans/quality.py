@@ -292,10 +292,10 @@ def emergency_readmissions(spark: SparkSession, data_dir: str, within_days: int
     the prior stay is the latest such discharge (ties: higher spell number).
     readmission_payment totals the recorded payments of the readmitted stay.
 
-    Each prior stay is keyed by the day of its discharge; each emergency stay
-    probes the ``within_days + 1`` days of its look-back window, so it meets
-    only stays discharged inside that window and no patient's stays are
-    paired all against all.
+    Each prior stay is keyed by the week of its discharge; each emergency
+    stay probes the few weeks its look-back window spans, so it meets only
+    stays discharged around that window and no patient's stays are paired
+    all against all.
     """
     from spellpay.functions.classify import EMERGENCY_METHODS
 
@@ -306,17 +306,17 @@ def emergency_readmissions(spark: SparkSession, data_dir: str, within_days: int
         "hesid",
         F.col("spell").alias("prior_spell"),
         F.col("spelend").alias("prior_end"),
-        F.to_date("spelend").alias("day"),
+        intervals.week_start(F.to_date("spelend")).alias("week"),
     )
     start_day = F.to_date("spelstart")
     readmitted = stays.where(F.upper(F.trim("admimeth")).isin(*EMERGENCY_METHODS)).select(
         "hesid",
         "spell",
         "spelstart",
-        F.explode(F.sequence(F.date_sub(start_day, within_days), start_day)).alias("day"),
+        F.explode(intervals.weeks_between(F.date_sub(start_day, within_days), start_day)).alias("week"),
     )
     days = F.datediff(F.to_date("spelstart"), F.to_date("prior_end"))
-    pairs = readmitted.join(prior, ["hesid", "day"]).where(
+    pairs = readmitted.join(prior, ["hesid", "week"]).where(
         (F.col("prior_spell") != F.col("spell"))
         & (F.col("prior_end") <= F.col("spelstart"))
         & days.between(0, within_days)
