@@ -40,20 +40,28 @@ def distinct_episodes(inputs: Inputs) -> DataFrame:
 def episode_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing cells per raw column and kind of failure, and their share of input rows.
 
-    One pass: every raw row contributes a marker entry (for the row total)
-    plus one entry per failing cell; the grouped result has one row per
-    (column, reason), so the window that spreads the total is tiny.
+    One pass: every raw row contributes a marker entry (for the row total);
+    an invalid row also contributes one entry per failing cell.  The reasons
+    are computed only in the invalid-row branch.  The grouped result has one
+    row per (column, reason), so the window that spreads the total is tiny.
     """
-    checked = conform.with_errors(conform.check_episodes(_inputs(spark, data_dir).episodes))
-    entries = F.array(
-        F.struct(F.lit(ROWS_MARKER).alias("column_name"), F.lit(ROWS_MARKER).alias("reason")),
-        *[
-            F.struct(F.lit(r.name).alias("column_name"), F.col(conform.ERROR_PREFIX + r.name).alias("reason"))
-            for r in EPISODE_RULES
-        ],
+    checked = conform.check_episodes(_inputs(spark, data_dir).episodes)
+    marker = F.array(F.struct(F.lit(ROWS_MARKER).alias("column_name"), F.lit(ROWS_MARKER).alias("reason")))
+    failures = F.filter(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(r.name).alias("column_name"),
+                    F.expr(cell_sql.error_sql(r, conform.TEXT_PREFIX + r.name, r.name)).alias("reason"),
+                )
+                for r in EPISODE_RULES
+            ]
+        ),
+        lambda e: e["reason"].isNotNull(),
     )
+    entries = F.when(F.col("_valid"), marker).otherwise(F.concat(marker, failures))
     counted = (
-        checked.select(F.explode(F.filter(entries, lambda e: e["reason"].isNotNull())).alias("e"))
+        checked.select(F.explode(entries).alias("e"))
         .groupBy("e.column_name", "e.reason")
         .agg(F.count(F.lit(1)).alias("failing_cells"))
     )
