@@ -62,7 +62,10 @@ def write_clustered(df: DataFrame, path: str, keys: tuple[str, ...], partitions:
 
     Range partitioning samples the keys to pick boundaries, so each output
     file holds one contiguous key range and Parquet min/max statistics let
-    readers skip row groups on those keys.
+    readers skip row groups on those keys.  Without ``partitions`` the
+    session's shuffle partition count applies; because the boundaries cover
+    all keys, a code holding many rows is split across files by its second
+    key instead of landing in one file.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    ranged.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
