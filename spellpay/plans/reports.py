@@ -47,12 +47,18 @@ def payments_by_hrg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _payments_by_hrg(rows: DataFrame) -> DataFrame:
+    # First per stay within each code and year: the priced rows are already
+    # partitioned by stay, so this level needs no shuffle; the second level
+    # counts each stay once per code and year.
+    per_stay = rows.groupBy("HRGcode", "dt_effect", "hesid", "spell").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("final_payment").alias("_total")
+    )
     return (
-        rows.groupBy("HRGcode", "dt_effect")
+        per_stay.groupBy("HRGcode", "dt_effect")
         .agg(
-            F.count(F.lit(1)).alias("payment_rows"),
-            F.count_distinct("hesid", "spell").alias("spells"),
-            _total().alias("total_payment"),
+            F.sum("_rows").alias("payment_rows"),
+            F.count(F.lit(1)).alias("spells"),
+            F.sum("_total").cast(TOTAL).alias("total_payment"),
         )
         .withColumn("mean_payment", F.col("total_payment").cast("double") / F.col("payment_rows"))
     )
@@ -89,27 +95,29 @@ def admission_method_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded payments and stays per patient."""
-    return (
+    per_stay = (
         recorded(_inputs(spark, data_dir))
-        .groupBy("hesid")
-        .agg(
-            F.count_distinct("spell").alias("spells"),
-            F.count(F.lit(1)).alias("payment_rows"),
-            _total().alias("total_payment"),
-        )
+        .groupBy("hesid", "spell")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.sum("final_payment").alias("_total"))
+    )
+    return per_stay.groupBy("hesid").agg(
+        F.count(F.lit(1)).alias("spells"),
+        F.sum("_rows").alias("payment_rows"),
+        F.sum("_total").cast(TOTAL).alias("total_payment"),
     )
 
 
 def stay_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is paid for each stay, across its codes and rate rows."""
-    return (
+    per_code = (
         recorded(_inputs(spark, data_dir))
-        .groupBy("hesid", "spell")
-        .agg(
-            F.count(F.lit(1)).alias("payment_rows"),
-            F.count_distinct("HRGcode").alias("codes"),
-            _total().alias("total_payment"),
-        )
+        .groupBy("hesid", "spell", "HRGcode")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.sum("final_payment").alias("_total"))
+    )
+    return per_code.groupBy("hesid", "spell").agg(
+        F.sum("_rows").alias("payment_rows"),
+        F.count(F.lit(1)).alias("codes"),
+        F.sum("_total").cast(TOTAL).alias("total_payment"),
     )
 
 
