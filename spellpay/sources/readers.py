@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spellpay.schemas import EPISODE_COLUMNS, RAW_EPISODE_SCHEMA, SHEET_COLUMNS
 
@@ -87,8 +86,8 @@ def bind_episode_columns(df: DataFrame) -> DataFrame:
     declared = [c.lower() for c in EPISODE_COLUMNS]
     if sorted(lowered) == sorted(declared) and lowered != declared:
         raise SchemaMismatch("episode extract has the declared columns in another order")
-    return df.select(
-        *[F.col(f"`{src}`").cast("string").alias(dst) for src, dst in zip(df.columns, EPISODE_COLUMNS)]
+    return df.selectExpr(
+        *[f"CAST(`{src}` AS STRING) AS `{dst}`" for src, dst in zip(df.columns, EPISODE_COLUMNS)]
     )
 
 
@@ -103,9 +102,9 @@ def select_sheet_columns(df: DataFrame, sheet_year: str) -> DataFrame:
     missing = [name for name in SHEET_COLUMNS.values() if name not in df.columns]
     if missing:
         raise SchemaMismatch(f"sheet {sheet_year} lacks columns {missing}")
-    return df.select(
-        F.lit(sheet_year).alias("sheet_year"),
-        *[F.col(f"`{stored}`").cast("string").alias(short) for short, stored in SHEET_COLUMNS.items()],
+    return df.selectExpr(
+        f"'{sheet_year}' AS sheet_year",
+        *[f"CAST(`{stored}` AS STRING) AS {short}" for short, stored in SHEET_COLUMNS.items()],
     )
 
 
