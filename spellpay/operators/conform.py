@@ -42,15 +42,14 @@ def check_episodes(raw: DataFrame) -> DataFrame:
     rows that need them.  The raw hesid, spell and epiorder text is kept for
     the quarantine report.
     """
-    cleaned = raw.select(
-        F.col("hesid").alias("raw_hesid"),
-        F.col("spell").alias("raw_spell"),
-        F.col("epiorder").alias("raw_epiorder"),
-        *[F.expr(cell_sql.cleaned_sql(r.name)).alias(TEXT_PREFIX + r.name) for r in EPISODE_RULES],
+    cleaned = raw.selectExpr(
+        "hesid AS raw_hesid",
+        "spell AS raw_spell",
+        "epiorder AS raw_epiorder",
+        *[f"{cell_sql.cleaned_sql(r.name)} AS `{TEXT_PREFIX}{r.name}`" for r in EPISODE_RULES],
     )
-    typed = cleaned.select(
-        "*",
-        *[F.expr(cell_sql.value_sql(r, TEXT_PREFIX + r.name)).alias(r.name) for r in EPISODE_RULES],
+    typed = cleaned.selectExpr(
+        "*", *[f"{cell_sql.value_sql(r, TEXT_PREFIX + r.name)} AS `{r.name}`" for r in EPISODE_RULES]
     )
     valid = " AND ".join(cell_sql.ok_sql(r, r.name, TEXT_PREFIX + r.name) for r in EPISODE_RULES)
     # The row counts are published as observed metrics of the run.  Observing
@@ -67,11 +66,10 @@ def check_episodes(raw: DataFrame) -> DataFrame:
 def with_errors(checked: DataFrame) -> DataFrame:
     """Adds ``_err_<name>`` per cell, ``_bad`` (first failing column and reason) and
     ``_violations`` (number of failing cells)."""
-    errors = {
-        ERROR_PREFIX + r.name: F.expr(cell_sql.error_sql(r, TEXT_PREFIX + r.name, r.name))
-        for r in EPISODE_RULES
-    }
-    explained = checked.withColumns(errors)
+    explained = checked.selectExpr(
+        "*",
+        *[f"{cell_sql.error_sql(r, TEXT_PREFIX + r.name, r.name)} AS `{ERROR_PREFIX}{r.name}`" for r in EPISODE_RULES],
+    )
     first = ", ".join(
         f"CASE WHEN `{ERROR_PREFIX}{r.name}` IS NOT NULL "
         f"THEN named_struct('column', '{r.name}', 'reason', `{ERROR_PREFIX}{r.name}`) END"
@@ -80,7 +78,7 @@ def with_errors(checked: DataFrame) -> DataFrame:
     count = " + ".join(
         f"CASE WHEN `{ERROR_PREFIX}{r.name}` IS NULL THEN 0 ELSE 1 END" for r in EPISODE_RULES
     )
-    return explained.withColumns({"_bad": F.expr(f"coalesce({first})"), "_violations": F.expr(count)})
+    return explained.selectExpr("*", f"coalesce({first}) AS _bad", f"{count} AS _violations")
 
 
 def valid_episodes(checked: DataFrame) -> DataFrame:

@@ -183,7 +183,7 @@ def sheet_column_sql(period: RatePeriod, mode: str = AS_WRITTEN) -> dict[str, st
 
 def convert_sheet(sheet: DataFrame, period: RatePeriod, mode: str = AS_WRITTEN) -> DataFrame:
     """Typed rate columns of one sheet (short-named text columns) plus ``_bad``."""
-    return sheet.select(*[F.expr(sql).alias(name) for name, sql in sheet_column_sql(period, mode).items()])
+    return sheet.selectExpr(*[f"{sql} AS `{name}`" for name, sql in sheet_column_sql(period, mode).items()])
 
 
 def convert_sheet_both_modes(sheet: DataFrame, period: RatePeriod, prefix: str = "c_") -> DataFrame:
@@ -194,10 +194,10 @@ def convert_sheet_both_modes(sheet: DataFrame, period: RatePeriod, prefix: str =
     """
     written = sheet_column_sql(period, AS_WRITTEN)
     corrected = sheet_column_sql(period, CORRECTED)
-    columns = [F.expr(sql).alias(name) for name, sql in written.items() if name != "_bad"]
-    columns += [F.expr(corrected[name]).alias(prefix + name) for name in RATE_VALUE_COLUMNS]
-    columns.append(F.expr(f"coalesce({written['_bad']}, {corrected['_bad']})").alias("_bad"))
-    return sheet.select(*columns)
+    columns = [f"{sql} AS `{name}`" for name, sql in written.items() if name != "_bad"]
+    columns += [f"{corrected[name]} AS `{prefix}{name}`" for name in RATE_VALUE_COLUMNS]
+    columns.append(f"coalesce({written['_bad']}, {corrected['_bad']}) AS _bad")
+    return sheet.selectExpr(*columns)
 
 
 def build_rate_card_both_modes(
