@@ -2,8 +2,7 @@
 
 Typing 34 columns with one expression per cell keeps plan construction to a
 handful of calls and gives Catalyst one compact expression per column.  The
-rules (see :mod:`spellpay.functions.cells` for the same rules as Column
-helpers):
+rules:
 
 * integers: an optional sign and digits within the type's range
   (tinyint 0..255, smallint -32768..32767, bigint 64-bit)

@@ -1,132 +1,16 @@
-"""Column expressions that type one raw text cell and explain why it fails.
+"""Text patterns shared by the cell rules.
 
-Every helper returns JVM-side expressions only, so typing a whole table stays
-inside whole-stage code generation.  They never raise on bad text, whatever
-the session's ANSI setting: a cell that does not convert yields NULL plus a
-reason, and the caller decides whether to quarantine the row or fail the run.
+The rules themselves are SQL expression text (see
+:mod:`spellpay.functions.cell_sql` for episodes and
+:mod:`spellpay.operators.rates` for the price sheets), so a whole table is
+typed by a few projections that stay inside generated code.
 """
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from spellpay.schemas import INTEGER_RANGES, MISSING, OUT_OF_RANGE, TOO_LONG, UNPARSEABLE
-
+# An optional sign and digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# A decimal number: optional sign, digits with an optional fraction, or a bare fraction.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# YYYY-MM-DD, optionally followed by HH:MM:SS; the calendar check is the cast.
+# YYYY-MM-DD, optionally followed by HH:MM:SS; the calendar check is a cast.
 DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
-
-
-def cleaned(c: Column) -> Column:
-    """Trimmed cell text, with an empty or blank cell read as NULL."""
-    return F.nullif(F.trim(c), F.lit(""))
-
-
-def is_placeholder(c: Column) -> Column:
-    """True when the cell holds the '-' placeholder, ignoring blanks."""
-    return F.coalesce(F.trim(c) == "-", F.lit(False))
-
-
-def parse_integer(text: Column, low: int, high: int) -> tuple[Column, Column]:
-    """(value as decimal(38,0), error) for an optional sign and digits in [low, high]."""
-    syntax_ok = text.rlike(INTEGER_PATTERN)
-    as_number = F.when(syntax_ok, text.try_cast("decimal(38,0)"))
-    in_range = (as_number >= F.lit(low)) & (as_number <= F.lit(high))
-    error = (
-        F.when(text.isNull(), F.lit(None).cast("string"))
-        .when(~syntax_ok, F.lit(UNPARSEABLE))
-        .when(as_number.isNull() | ~in_range, F.lit(OUT_OF_RANGE))
-    )
-    return F.when(error.isNull(), as_number), error
-
-
-def typed_integer(text: Column, kind: str) -> Column:
-    """The integer as its Spark type, NULL when the text is not an in-range integer.
-
-    A cast to the integer type accepts exactly an optional sign and digits and
-    yields NULL outside the type's range; tinyint is range-checked on top.
-    """
-    if kind == "bigint":
-        return text.try_cast("bigint")
-    value = text.try_cast("smallint")
-    if kind == "tinyint":
-        low, high = INTEGER_RANGES[kind]
-        return F.when(value.between(low, high), value)
-    return value
-
-
-def integer_error(text: Column, kind: str) -> Column:
-    """'unparseable' or 'out_of_range' for a non-null cell that is not a valid integer."""
-    return parse_integer(text, *INTEGER_RANGES[kind])[1]
-
-
-def datetime_value(text: Column) -> Column:
-    """timestamp_ntz for YYYY-MM-DD or YYYY-MM-DD HH:MM:SS naming a real calendar time.
-
-    The pattern fixes the shape; the cast rejects impossible dates and times.
-    Neither consults the session time zone.
-    """
-    return F.when(text.rlike(DATETIME_PATTERN), text.try_cast("timestamp_ntz"))
-
-
-def datetime_error(text: Column) -> Column:
-    return F.when(text.isNotNull() & datetime_value(text).isNull(), F.lit(UNPARSEABLE))
-
-
-def check_text(text: Column, max_len: int, upper: bool = False) -> tuple[Column, Column]:
-    """(text, error) for a string of at most max_len characters."""
-    value = F.upper(text) if upper else text
-    error = F.when(F.length(text) > max_len, F.lit(TOO_LONG))
-    return F.when(F.length(text) <= max_len, value), error
-
-
-def money_text(c: Column) -> Column:
-    """Cell text with '£', ',' and surrounding blanks removed."""
-    return F.trim(F.regexp_replace(c, "[£,]", ""))
-
-
-def parse_money(c: Column) -> tuple[Column, Column]:
-    """(decimal(19,4), error) for a price such as '1234', '1,234', '£1,234' or '1234.56'."""
-    text = money_text(c)
-    syntax_ok = text.rlike(NUMBER_PATTERN)
-    value = F.when(syntax_ok, text.try_cast("decimal(19,4)"))
-    error = (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(~syntax_ok, F.lit(UNPARSEABLE))
-        .when(value.isNull(), F.lit(OUT_OF_RANGE))
-    )
-    return value, error
-
-
-def parse_percent(c: Column) -> tuple[Column, Column]:
-    """(fraction as double, error): '%' removed, then divided by 100; '0.25' gives 0.0025."""
-    text = F.trim(F.regexp_replace(c, "%", ""))
-    syntax_ok = text.rlike(NUMBER_PATTERN)
-    value = F.when(syntax_ok, text.try_cast("double") / F.lit(100.0))
-    error = F.when(c.isNotNull() & ~syntax_ok, F.lit(UNPARSEABLE))
-    return value, error
-
-
-def first_error(named_errors: list[tuple[str, Column]]) -> Column:
-    """struct(column, reason) of the first failing cell in the given order, or NULL."""
-    return F.coalesce(
-        *[
-            F.when(err.isNotNull(), F.struct(F.lit(name).alias("column"), err.alias("reason")))
-            for name, err in named_errors
-        ]
-    )
-
-
-def error_count(errors: list[Column]) -> Column:
-    """Number of failing cells among the given error columns."""
-    return reduce(operator.add, [err.isNotNull().cast("int") for err in errors])
-
-
-def missing_error(text: Column) -> Column:
-    """'missing' when a required cell is null or blank."""
-    return F.when(text.isNull(), F.lit(MISSING))

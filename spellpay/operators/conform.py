@@ -113,18 +113,3 @@ def conform_episodes(raw: DataFrame, strict: bool = False) -> DataFrame:
             ).isNull()
         )
     return valid_episodes(checked)
-
-
-def cell_failures(raw: DataFrame) -> DataFrame:
-    """One row per failing cell: (column_name, reason); repeated rows count each time."""
-    checked = with_errors(check_episodes(raw).where(~F.col("_valid")))
-    failures = F.array(
-        *[
-            F.struct(F.lit(r.name).alias("column_name"), F.col(ERROR_PREFIX + r.name).alias("reason"))
-            for r in EPISODE_RULES
-        ]
-    )
-    return (
-        checked.select(F.explode(F.filter(failures, lambda s: s["reason"].isNotNull())).alias("f"))
-        .select("f.column_name", "f.reason")
-    )

@@ -56,11 +56,6 @@ RATE_VALUE_COLUMNS = (
 )
 
 
-def normalise_code(c: Column) -> Column:
-    """Resource-group code as matched: trimmed and upper-cased."""
-    return F.upper(F.trim(c))
-
-
 def _money_value(cell: str) -> str:
     text = f"trim(regexp_replace({cell}, '[£,]', ''))"
     return f"CASE WHEN {text} RLIKE '{NUMBER_PATTERN}' THEN try_cast({text} AS DECIMAL(19,4)) END"

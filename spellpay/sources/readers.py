@@ -129,10 +129,3 @@ def read_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both raw sheets stored as Parquet under data_dir, tagged with their year."""
     return scan_rate_sheets(spark, default_sheet_sources(data_dir))
-
-
-def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(raw episodes, raw sheets) stored as Parquet tables under data_dir."""
-    episodes = scan_episodes(spark, table_path(data_dir, EPISODE_TABLE))
-    sheets = scan_rate_sheets(spark, default_sheet_sources(data_dir))
-    return episodes, sheets
