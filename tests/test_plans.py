@@ -65,3 +65,16 @@ def test_csv_sources_read_like_parquet(spark, sf001):
     from_csv = scan_rate_sheets(spark, {"1718": f"{folder}/sheet"}, fmt="csv")
     from_parquet = scan_rate_sheets(spark, {"1718": table_path(sf001, "tariff_apc_1718")})
     assert spark_rows(from_csv) == spark_rows(from_parquet)
+
+
+def test_spells_combine_map_side(spark, sf001):
+    plan = _plan(core.build_spells(spark, sf001))
+    assert "partial_min" in plan and "partial_max" in plan and "partial_collect_set" in plan, plan
+
+
+def test_overlap_probe_is_keyed_by_patient_and_week(spark, sf001):
+    from spellpay.plans import quality
+
+    plan = quality.overlapping_spells(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    join_lines = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert join_lines and all("week" in line and "hesid" in line for line in join_lines), plan
