@@ -94,13 +94,7 @@ def run_pricing(
     else:
         # Two independent passes over the extract: submitted together so the
         # scheduler overlaps them instead of running one after the other.
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            writes = [
-                pool.submit(sinks.replace_table, priced, where.priced),
-                pool.submit(sinks.replace_table, invalid, where.quarantined_episodes),
-            ]
-            for write in writes:
-                write.result()
+        _write_together((priced, where.priced), (invalid, where.quarantined_episodes))
     staged = sinks.read_table(spark, where.priced)
 
     rejected = pricing.quarantined_payments(staged)
@@ -109,17 +103,22 @@ def run_pricing(
         if bad is not None:
             raise InvalidRows(f"priced row cannot be recorded: {bad['reason']}")
         sinks.replace_table(invalid, where.quarantined_episodes)
-    sinks.replace_table(
-        rejected.select("spell", "hesid", "HRGcode", "dt_effect", "spell_class", "reason"),
-        where.quarantined_payments,
-    )
     payments = pricing.recorded_payments(staged).select(*PAYMENT_COLUMNS)
     if row_ids:
         payments = ids.with_dense_ids(payments, "rid")
-    sinks.replace_table(payments, where.payments)
+    rejected_rows = rejected.select("spell", "hesid", "HRGcode", "dt_effect", "spell_class", "reason")
+    # Both read only the validated working table, so they are written together.
+    _write_together((rejected_rows, where.quarantined_payments), (payments, where.payments))
     return sinks.read_table(spark, where.payments)
 
 
+def _write_together(*tables: tuple[DataFrame, str]) -> None:
+    """Replace several tables, submitting the independent writes at once."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for write in [pool.submit(sinks.replace_table, df, path) for df, path in tables]:
+            write.result()
+
+
 def calculate_payments(spark: SparkSession, data_dir: str, on_invalid: str = QUARANTINE) -> DataFrame:
     """Price every stay as written and return the recorded payments as read back."""
     return run_pricing(spark, data_dir, "calculate_payments", AS_WRITTEN, on_invalid)
