@@ -33,15 +33,19 @@ def baseline(spark, sf001):
         ("spark.sql.shuffle.partitions", "37"),
         ("spark.sql.ansi.enabled", "false"),
         ("spark.sql.adaptive.enabled", "false"),
+        ("spellpay.rates.broadcastMaxRows", "10"),
     ],
 )
 def test_results_do_not_depend_on_settings(spark, sf001, baseline, setting, value):
-    previous = spark.conf.get(setting)
+    previous = spark.conf.get(setting, None)
     spark.conf.set(setting, value)
     try:
         assert spark_rows(_priced(spark, sf001)) == baseline
     finally:
-        spark.conf.set(setting, previous)
+        if previous is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, previous)
 
 
 def test_results_do_not_depend_on_row_order(spark, sf001, baseline):
