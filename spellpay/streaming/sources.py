@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from spellpay.schemas import RAW_EPISODE_SCHEMA
 
 
 def stream_path(path: str) -> str:
-    """A file-stream path for ``path``: a folder as is, a single file as a glob matching only it.
+    """A file-stream path for ``path``: a one-character glob matching exactly that path.
 
-    The streaming file source lists folders; a one-file glob lets the same
-    job stream a single stored file.
+    The streaming file source only accepts folders or globs; a glob on the
+    last character matches the path itself, whether it is a folder of files
+    or a single stored file, on any file system.
     """
     trimmed = path.rstrip("/")
-    if trimmed.endswith(".parquet") and not trimmed.endswith("]") and os.path.isfile(trimmed):
-        return f"{trimmed[:-1]}[{trimmed[-1]}]"
-    return trimmed
+    if any(ch in trimmed for ch in "*?[]{}"):
+        return trimmed
+    return f"{trimmed[:-1]}[{trimmed[-1]}]"
 
 
 def read_episode_stream(
