@@ -28,3 +28,8 @@ def fold(key: str, folds: int) -> Column:
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
+
+
+def share(key: str, seed: int = 0) -> Column:
+    """A number from 0 to 1 for each row by a seeded hash of its id, to draw the same rows each time."""
+    return (F.xxhash64(key, F.lit(seed)).bitwiseAND(0xFFFFFFFF)) / float(1 << 32)
