@@ -9,10 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spellpay.llm import contamination, near_duplicates, source_mixture, token_files
+from spellpay.llm import contamination, near_duplicates, quality_classifier, source_mixture, token_files
 from spellpay.llm.storage import documents, run_location, written
 
 
+def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that a classifier, trained on the folder's labels, finds of low quality."""
+    vectors, network = quality_classifier.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    rejected = quality_classifier.score_quality(docs, vectors, network).where("predicted = 0").select("doc_id")
+    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, once."""
     groups = near_duplicates.near_duplicates(docs, run_location(spark, "near_duplicates"))
@@ -38,6 +45,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 STAGES = [
+    ("quality classifier", drop_low_quality),
     ("near duplicates", drop_copies),
     ("decontamination", drop_contaminated),
     ("source mixture", mix_sources),
