@@ -51,8 +51,13 @@ class WordEncoder:
         if len(self.known) + len(new) > self.KNOWN_WORDS:
             self.known = {}
             new = list(set().union(*split))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+        # A full stop or comma after a letter is a word of its own.
+        ended = {word: word[:-1] for word in new if word[-1:] in (".", ",") and word[-2:-1].isalpha()}
+        whole = list({".", ",", *ended.values(), *(word for word in new if word not in ended)}.difference(self.known))
+        for word, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False), strict=True):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
+        for word, stem in ended.items():
+            self.known[word] = self.known[stem] + self.known[word[-1]]
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
