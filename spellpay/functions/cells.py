@@ -11,6 +11,7 @@ from __future__ import annotations
 # An optional sign and digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # A decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# A backslash would be dropped from a SQL string, so the point stands in brackets.
+NUMBER_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 # YYYY-MM-DD, optionally followed by HH:MM:SS; the calendar check is a cast.
 DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"

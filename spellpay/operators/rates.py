@@ -39,7 +39,6 @@ from spellpay.sources.readers import DEFAULT_PERIODS, RatePeriod
 
 TRIM_POINT_RANGE = (0, 32767)
 MAX_CODE_LENGTH = 6
-MAX_FLAG_LENGTH = 3
 RATE_CARD_COLUMNS = tuple(f.name for f in RATE_CARD_SCHEMA.fields)
 # Columns whose values depend on the conversion mode.
 RATE_VALUE_COLUMNS = (
@@ -121,8 +120,10 @@ def sheet_column_sql(period: RatePeriod, mode: str = AS_WRITTEN) -> dict[str, st
     outp_ph = "coalesce(trim(outp) = '-', false)"
     flag_no = "coalesce(lower(trim(ssem)) = 'no', false)"
     dayc_value, dayc_error = money("dayc")
-    if period.day_case_fallback_one and mode == AS_WRITTEN:
-        dayc_value, dayc_error = "CAST(1 AS DECIMAL(19,4))", "CAST(NULL AS STRING)"
+    if period.day_case_fallback_one:
+        # Both modes accept the same rows: an own price that does not convert is NULL where it is used.
+        dayc_error = "CAST(NULL AS STRING)"
+        dayc_value = "CAST(1 AS DECIMAL(19,4))" if mode == AS_WRITTEN else dayc_value
     oelec_value, oelec_error = money("oelec")
     nelec_value, nelec_error = money("nelec")
     trim_oe_value, trim_oe_error = trim_point("trim_oe")
@@ -147,7 +148,6 @@ def sheet_column_sql(period: RatePeriod, mode: str = AS_WRITTEN) -> dict[str, st
         ("nelec", nelec_error),
         ("trim_ne", trim_ne_error),
         ("per_day", per_day_error),
-        ("ssem", f"CASE WHEN char_length(trim(ssem)) > {MAX_FLAG_LENGTH} THEN '{TOO_LONG}' END"),
         ("ssem_pct", f"CASE WHEN NOT {flag_no} THEN {pct_error} END"),
         ("ssem_price", f"CASE WHEN NOT {flag_no} THEN {price_error} END"),
     ]
@@ -185,20 +185,19 @@ def convert_sheet_both_modes(sheet: DataFrame, period: RatePeriod, prefix: str =
     """As-written columns plus the corrected values of the rate columns under ``prefix``.
 
     One pass over the sheet rows yields both conversions side by side, so the
-    two modes price exactly the same rate rows.  ``_bad`` covers both modes.
+    two modes price exactly the same rate rows.
     """
     written = sheet_column_sql(period, AS_WRITTEN)
     corrected = sheet_column_sql(period, CORRECTED)
-    columns = [f"{sql} AS `{name}`" for name, sql in written.items() if name != "_bad"]
+    columns = [f"{sql} AS `{name}`" for name, sql in written.items()]
     columns += [f"{corrected[name]} AS `{prefix}{name}`" for name in RATE_VALUE_COLUMNS]
-    columns.append(f"coalesce({written['_bad']}, {corrected['_bad']}) AS _bad")
     return sheet.selectExpr(*columns)
 
 
 def build_rate_card_both_modes(
     sheets: DataFrame, periods: tuple[RatePeriod, ...] = DEFAULT_PERIODS, prefix: str = "c_"
 ) -> DataFrame:
-    """Rate card rows accepted in both modes, with the corrected values under ``prefix``."""
+    """Rate card rows with the corrected values under ``prefix``."""
     frames = [
         convert_sheet_both_modes(sheets.where(F.col("sheet_year") == p.label), p, prefix) for p in periods
     ]

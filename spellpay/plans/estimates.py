@@ -79,16 +79,11 @@ def sample_payments_for_audit(
 ) -> DataFrame:
     """A reproducible random sample of recorded payments for manual checking.
 
-    Each row is kept independently with probability ``fraction``.  Rows are
-    put in a fixed order inside each partition first, so the seeded draw
-    picks the same rows on every run over the same input, whatever order the
-    shuffle delivered them in.
+    Each row is kept with probability ``fraction``, by a hash of the row, the seed and its
+    number among equal rows, so the sample does not depend on how rows are partitioned.
     """
-    details = pricing.recorded_payments(pipeline.priced_rows(_inputs(spark, data_dir))).select(
-        *PAYMENT_DETAIL_COLUMNS
-    )
-    return (
-        details.sortWithinPartitions(*PAYMENT_DETAIL_COLUMNS)
-        .sample(withReplacement=False, fraction=fraction, seed=seed)
-        .select("spell", "hesid", "HRGcode", "dt_effect", "spell_class", "final_payment")
-    )
+    details = pricing.recorded_payments(pipeline.priced_rows(_inputs(spark, data_dir)))
+    copies = details.groupBy(*PAYMENT_DETAIL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    numbered = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    drawn = F.xxhash64(F.lit(seed), "copy", *PAYMENT_DETAIL_COLUMNS).bitwiseAND(0xFFFFFFFF) / float(1 << 32)
+    return numbered.where(drawn < fraction).select("spell", "hesid", "HRGcode", "dt_effect", "spell_class", "final_payment")

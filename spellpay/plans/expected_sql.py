@@ -173,7 +173,7 @@ def _rate_select(corrected: bool, prefix: str = "") -> tuple[list[str], str]:
     zero_trim = "CAST(NULL AS SMALLINT)" if corrected else "CAST(0 AS SMALLINT)"
     own_dayc = _filled_money("dayc", zero_money)
     dayc_fallback = own_dayc if corrected else f"CASE WHEN sheet_year = '1819' THEN CAST(1 AS DECIMAL(19,4)) ELSE {own_dayc} END"
-    dayc_err = _filled_money_err("dayc") if corrected else f"CASE WHEN sheet_year = '1819' THEN NULL ELSE {_filled_money_err('dayc')} END"
+    dayc_err = f"CASE WHEN sheet_year = '1819' THEN NULL ELSE {_filled_money_err('dayc')} END"
     comb_ph = "coalesce(trim(combined) = '-', false)"
     outp_ph = "coalesce(trim(outp) = '-', false)"
     flag_no = "coalesce(lower(trim(ssem)) = 'no', false)"
@@ -188,7 +188,6 @@ def _rate_select(corrected: bool, prefix: str = "") -> tuple[list[str], str]:
         ("nelec", _filled_money_err("nelec")),
         ("trim_ne", _filled_trim_err("trim_ne")),
         ("per_day", _filled_money_err("per_day")),
-        ("ssem", "CASE WHEN length(trim(ssem)) > 3 THEN 'too_long' END"),
         ("ssem_pct", f"CASE WHEN NOT {flag_no} AND ssem_pct IS NOT NULL AND NOT regexp_full_match({pct}, '{NUMBER_RE}') THEN 'unparseable' END"),
         ("ssem_price", f"CASE WHEN NOT {flag_no} THEN {_filled_money_err('ssem_price')} END"),
     ]
@@ -216,15 +215,13 @@ RATE_VALUES = ("trf_outp", "trf_dayc", "trf_oelec", "trf_nelec", "trim_oelec", "
 
 def rate_rows_cte(corrected: bool = False, both_modes: bool = False) -> str:
     """Converted sheet rows with their first error (``rate_rows``) and the accepted rows
-    (``rate_card``).  With ``both_modes`` the corrected values follow as ``c_`` columns
-    and a row must be accepted in both modes."""
+    (``rate_card``).  With ``both_modes`` the corrected values follow as ``c_`` columns."""
     entries, first = _rate_select(corrected)
     bad = first
     extra = ""
     if both_modes:
-        c_entries, c_first = _rate_select(True, prefix="c_")
+        c_entries, _ = _rate_select(True, prefix="c_")
         entries = entries + c_entries
-        bad = f"coalesce({first}, {c_first})"
         extra = ", " + ", ".join(f"c_{v}" for v in RATE_VALUES)
     body = ",\n    ".join(entries)
     return f"""rate_rows AS (

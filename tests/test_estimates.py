@@ -68,7 +68,13 @@ def test_stay_quantiles_per_code(spark, sf01):
 
 def test_audit_sample_is_reproducible_and_sized(spark, sf01):
     first = spark_rows(estimates.sample_payments_for_audit(spark, sf01))
-    second = spark_rows(estimates.sample_payments_for_audit(spark, sf01))
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        second = spark_rows(estimates.sample_payments_for_audit(spark, sf01))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert first == second
     population = Counter()
     per_class = Counter()

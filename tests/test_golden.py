@@ -238,3 +238,22 @@ def test_sql_function_matches_column_classifier(spark):
         spell_class(F.col("admimeth"), F.col("admiage"), F.col("classpat"), F.col("speldur"), F.col("ssem_valid")),
     )
     assert via_columns.where("c <> expected").count() == 0
+
+
+def test_malformed_sheet_cells(spark, episodes):
+    """Cells that only look like numbers reject a row; a long flag does not.  The cells are made up for the test."""
+    from spellpay.operators.rates import build_rate_card_both_modes, rate_sheet_rejects
+
+    good = ("1819", "AA01A", "160", "1100", "-", "-", "2100", "5", "10", "210", "Yes", "25%", "525")
+    changed = {"A1": {"ssem_pct": "2x5%"}, "A2": {"nelec": "1x50"}, "A3": {"outp": "10-20"}, "A4": {"ssem": "Maybe"},
+               "A5": {"combined": "-", "dayc": "n/a", "oelec": "900"}}
+    rows = [tuple({**dict(zip(SHEET_FIELDS, good)), "code": code, **cells}.values()) for code, cells in changed.items()]
+    sheets = spark.createDataFrame(rows, ", ".join(f"{f} string" for f in SHEET_FIELDS))
+    rejects = sorted(tuple(r)[1:] for r in rate_sheet_rejects(sheets).collect())
+    assert rejects == [("A1", "ssem_pct", "unparseable"), ("A2", "nelec", "unparseable"), ("A3", "outp", "unparseable")]
+    written = {r["HRGcode"]: r for r in build_rate_card(sheets).collect()}
+    corrected = {r["HRGcode"]: r for r in build_rate_card(sheets, mode="corrected").collect()}
+    assert set(written) == set(corrected) == {r["HRGcode"] for r in build_rate_card_both_modes(sheets).collect()} == {"A4", "A5"}
+    assert written["A4"]["ssem_valid"] == "Maybe"
+    assert written["A5"]["trf_dayc"] == 1 and corrected["A5"]["trf_dayc"] is None
+    assert written["A5"]["trf_oelec"] == corrected["A5"]["trf_oelec"] == 900
