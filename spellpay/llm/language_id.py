@@ -22,8 +22,8 @@ from spellpay.llm.text import slices, utf8
 FEATURES, LONGEST = 1 << 14, 3
 #: Texts featured together.
 ROWS = 256
-#: Documents of each language in the sample that weights are fitted on, about.
-SAMPLE_OF_EACH = 1500
+#: Documents that weights are fitted on, about, with as many of each language; their features are held in memory.
+SAMPLE = 3200
 HELD_OUT_FOLDS = 5
 UNDETERMINED = "und"
 
@@ -78,12 +78,12 @@ def softmax(values: np.ndarray) -> np.ndarray:
 
 
 def fit_weights(
-    inputs: np.ndarray, labels: np.ndarray, kinds: int, rate: float = 1.0, sparse: float = 0.02, ridge: float = 0.01, turns: int = 4
+    inputs: np.ndarray, labels: np.ndarray, rows: np.ndarray, kinds: int, rate: float = 1.0, sparse: float = 0.02, ridge: float = 0.01, turns: int = 4
 ) -> np.ndarray:
-    """Follow the regularised leader: weights whose gradients stay small are exactly zero."""
+    """Follow the regularised leader over these rows of inputs: weights whose gradients stay small are exactly zero."""
     lead, squares = np.zeros((inputs.shape[1], kinds)), np.zeros((inputs.shape[1], kinds))
     weights, rng = np.zeros_like(lead), np.random.default_rng(0)
-    for batch in (b for _ in range(turns) for b in np.array_split(rng.permutation(len(inputs)), max(1, len(inputs) // 32))):
+    for batch in (b for _ in range(turns) for b in np.array_split(rng.permutation(rows), max(1, len(rows) // 32))):
         errors = softmax(inputs[batch] @ weights)
         errors[np.arange(len(batch)), labels[batch]] -= 1
         gradient = inputs[batch].T @ errors
@@ -125,14 +125,15 @@ def train(labelled: DataFrame) -> Model | None:
     ):
         idf[feature] = texts
     idf = (np.log((1 + idf[-1]) / (1 + idf[:-1])) + 1).astype(np.float32)
-    wanted = F.create_map(*(F.lit(x) for r in rows for x in (r["lang"], SAMPLE_OF_EACH / r["count"])))
+    wanted = F.create_map(*(F.lit(x) for r in rows for x in (r["lang"], SAMPLE / len(rows) / r["count"])))
     sample = labelled.where(share("doc_id") < wanted[F.col("lang")]).select("doc_id", "lang", "text").toArrow().sort_by("doc_id").combine_chunks()
     model = Model(languages, idf, np.zeros((FEATURES, len(languages))), 1.0)
-    inputs = [model.inputs(f) for _, f in featured(sample.column("text").combine_chunks())]
-    inputs = np.concatenate(inputs) if inputs else np.zeros((0, FEATURES), np.float32)
+    inputs = np.zeros((sample.num_rows, FEATURES), np.float32)
+    for first, found in featured(sample.column("text").combine_chunks()):
+        inputs[first : first + len(found)] = model.inputs(found)
     labels = np.searchsorted(languages, sample.column("lang").to_pylist()) if len(inputs) else np.zeros(0, int)
     apart = np.arange(len(labels)) % 5 == 0
-    weights = fit_weights(inputs[~apart], labels[~apart], len(languages))
+    weights = fit_weights(inputs, labels, np.flatnonzero(~apart), len(languages))
     return model._replace(weights=weights.astype(np.float32), temperature=fit_temperature(inputs[apart] @ weights, labels[apart]))
 
 
