@@ -132,15 +132,17 @@ def _read(spark: SparkSession, path: str, column: str, kind: str, value: Callabl
 
     def decode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for row in part.to_pylist():
-                counts = np.array(row["counts"], np.int64)
-                words, escaped = (np.array(row[k], np.int64).view(np.uint64) for k in ("words", "escaped"))
+            for row in range(part.num_rows):
+                before, start = (part.column(k)[row].as_py() for k in ("before", "start"))
+                doc_ids, counts, words, escaped = (part.column(k)[row].values for k in ("doc_ids", "counts", "words", "escaped"))
+                counts = counts.to_numpy()
+                words, escaped = (x.to_numpy().view(np.uint64) for x in (words, escaped))
                 ends = np.cumsum(counts)
                 ids = np.split(unpack(words, escaped, int(ends[-1])), ends[:-1])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(row["doc_ids"], pa.int64()),
-                        pa.array(row["before"] + row["start"] + ends - counts),
+                        doc_ids,
+                        pa.array(before + start + ends - counts),
                         pa.array(counts),
                         pa.array([value(x) for x in ids], arrow_kind),
                     ],
