@@ -178,16 +178,37 @@ def episode_count_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def episode_continuity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive episodes of a stay that do not join up (next start day != previous end day)."""
-    order = [F.col(c).asc_nulls_first() for c in (*spells.EPISODE_ORDER, "epistart")]
-    w = Window.partitionBy("hesid", "spell").orderBy(*order)
-    steps = distinct_episodes(_inputs(spark, data_dir)).select(
+    return continuity_gaps(distinct_episodes(_inputs(spark, data_dir)))
+
+
+def continuity_gaps(episodes: DataFrame) -> DataFrame:
+    """Gaps between consecutive rows of each stay in episodes, which must not repeat.
+
+    Episodes that share a number follow each other first.  Then only the first start and the last
+    end of each number are put in order, so no task sorts all rows of a very large stay.
+    """
+    order = [c for c in (*spells.EPISODE_ORDER, "epistart") if c != "epiorder"]
+    number = ["hesid", "spell", "epiorder"]
+    same = Window.partitionBy(*number).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    within = episodes.select(
+        "hesid",
+        "spell",
+        F.col("epiorder").alias("epiorder_before"),
+        F.col("epiorder").alias("epiorder_after"),
+        F.datediff(F.to_date("epistart"), F.to_date(F.lag("epiend").over(same))).alias("gap_days"),
+    )
+    ends = episodes.groupBy(*number).agg(
+        F.min(F.struct(*order)).alias("first"), F.max(F.struct(*order)).alias("last")
+    )
+    stay = Window.partitionBy("hesid", "spell").orderBy("epiorder")
+    between = ends.select(
         "hesid",
         "spell",
-        F.lag("epiorder").over(w).alias("epiorder_before"),
+        F.lag("epiorder").over(stay).alias("epiorder_before"),
         F.col("epiorder").alias("epiorder_after"),
-        F.datediff(F.to_date("epistart"), F.to_date(F.lag("epiend").over(w))).alias("gap_days"),
+        F.datediff(F.to_date("first.epistart"), F.to_date(F.lag("last.epiend").over(stay))).alias("gap_days"),
     )
-    return steps.where(F.col("epiorder_before").isNotNull() & (F.col("gap_days") != 0))
+    return within.unionByName(between).where(F.col("epiorder_before").isNotNull() & (F.col("gap_days") != 0))
 
 
 def unfinished_episode_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spellpay.functions.cells import INTEGER_PATTERN
+from spellpay.functions.classify import NON_ELECTIVE, ORD_ELECTIVE, OTHER, SSEM
 from spellpay.functions.payment import AS_WRITTEN, CORRECTED
 from spellpay.operators import pricing, rates
 from spellpay.plans import pipeline
 from spellpay.plans.pipeline import Inputs
+from spellpay.sources.readers import table_path
 
 TOTAL = "decimal(38,4)"
 TOP_CODES = 20
@@ -37,7 +40,7 @@ def recorded(inputs: Inputs, mode: str = AS_WRITTEN) -> DataFrame:
     return pricing.recorded_payments(pipeline.priced_rows(inputs, mode))
 
 
-def _total(c: str = "final_payment") -> F.Column:
+def _total(c: str | F.Column = "final_payment") -> F.Column:
     return F.sum(c).cast(TOTAL)
 
 
@@ -364,3 +367,93 @@ def rate_card_year_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.withColumn(
         "nelec_change", (F.col(f"trf_nelec_{second}") - F.col(f"trf_nelec_{first}")).cast("decimal(20,4)")
     )
+
+
+PROVIDER_TABLE = "episode_providers"
+UNKNOWN_PROVIDER = "unknown"
+
+
+def stay_providers(episode_providers: DataFrame) -> DataFrame:
+    """The provider of each stay: that of its first episode, by text rows (hesid, spell, epiorder, procode).
+
+    Among several codes of the first episode the smallest counts, blank ones last.  Rows whose
+    numbers do not convert are ignored.
+    """
+    keys = ("hesid", "spell", "epiorder")
+    numbers = [
+        f"CASE WHEN trim({k}) RLIKE '{INTEGER_PATTERN}' THEN try_cast(trim({k}) AS BIGINT) END AS {k}" for k in keys
+    ]
+    rows = episode_providers.selectExpr(*numbers, "nullif(upper(trim(procode)), '') AS code").dropna(subset=list(keys))
+    first = F.min(F.struct("epiorder", F.col("code").isNull().alias("blank"), "code"))
+    return rows.groupBy("hesid", "spell").agg(first.alias("first")).select("hesid", "spell", "first.code")
+
+
+def payments_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded payments per provider and tariff year."""
+    per_stay = (
+        recorded(_inputs(spark, data_dir))
+        .groupBy("hesid", "spell", "dt_effect")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.sum("final_payment").alias("_total"))
+    )
+    providers = stay_providers(spark.read.parquet(table_path(data_dir, PROVIDER_TABLE)))
+    return (
+        per_stay.join(providers, ["hesid", "spell"], "left")
+        .groupBy(F.coalesce("code", F.lit(UNKNOWN_PROVIDER)).alias("provider_code"), "dt_effect")
+        .agg(
+            F.sum("_rows").alias("payment_rows"),
+            F.count(F.lit(1)).alias("spells"),
+            F.sum("_total").cast(TOTAL).alias("total_payment"),
+        )
+    )
+
+
+def stays_beyond_trim_point_by_hrg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per code, tariff year and trim point, the share of stays beyond it and their median excess.
+
+    Emergency stays without a short-stay price go by the non-elective trim point, day cases and
+    outpatients by none, all others by the elective one.  A placeholder in the sheet is no trim
+    point here, while pricing as written reads it as 0; so the corrected values are used.
+    """
+    inputs = _inputs(spark, data_dir)
+    card = rates.build_rate_card_both_modes(inputs.sheets, inputs.periods)
+    matched = pricing.match_rates(pipeline.spell_rows(inputs), card, rate_rows_bound=inputs.sheet_rows())
+    name = F.when(F.col("spell_class") == NON_ELECTIVE, F.lit("trim_nelec")).when(
+        F.col("spell_class").isin(SSEM, ORD_ELECTIVE, OTHER), F.lit("trim_oelec")
+    )
+    days = F.when(F.col("trim_point") == "trim_nelec", F.col("c_trim_nelec")).when(
+        F.col("trim_point") == "trim_oelec", F.col("c_trim_oelec")
+    )
+    per_stay = (
+        matched.withColumn("spell_class", pricing.class_column())
+        .withColumn("trim_point", name)
+        .withColumn("excess", F.col("speldur").cast("int") - days)
+        .where(F.col("excess").isNotNull())
+        .groupBy("HRGcode", "dt_effect", "trim_point", "hesid", "spell")
+        .agg(F.max("excess").alias("excess"))
+    )
+    beyond = F.when(F.col("excess") > 0, F.col("excess"))
+    return per_stay.groupBy("HRGcode", "dt_effect", "trim_point").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.count(beyond).alias("stays_beyond"),
+        (F.count(beyond) / F.count(F.lit(1))).alias("share_beyond"),
+        F.median(beyond).alias("median_excess_days"),
+    )
+
+
+def payment_changes(earlier: Inputs, later: Inputs) -> DataFrame:
+    """Stays whose total payment differs between two extracts, each priced on its own."""
+    runs = [recorded(run).select("hesid", "spell", "final_payment", F.lit(k).alias("run")) for k, run in enumerate((earlier, later))]
+    totals = (
+        runs[0].unionByName(runs[1]).groupBy("hesid", "spell")
+        .agg(*(_total(F.when(F.col("run") == k, F.col("final_payment"))).alias(c) for k, c in enumerate(("earlier_total", "later_total"))))
+    )
+    status = (
+        F.when(F.col("earlier_total").isNull(), F.lit("new"))
+        .when(F.col("later_total").isNull(), F.lit("withdrawn"))
+        .otherwise(F.lit("revised"))
+    )
+    nothing = F.lit(0).cast(TOTAL)
+    difference = F.coalesce("later_total", nothing) - F.coalesce("earlier_total", nothing)
+    return totals.where(~F.col("earlier_total").eqNullSafe(F.col("later_total"))).select(
+        "hesid", "spell", status.alias("status"), "earlier_total", "later_total", difference.cast(TOTAL).alias("difference")
+    )

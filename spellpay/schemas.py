@@ -100,6 +100,21 @@ SHEET_COLUMNS: dict[str, str] = {
     "ssem_pct": "pct_applied_reduced_short_stay_emergency_tariff",
     "ssem_price": "reduced_short_stay_emergency_tariff_gbp",
 }
+# The same columns under the headers of the published sheets, blanks included.
+PUBLISHED_SHEET_COLUMNS: dict[str, str] = {
+    "code": "HRG code",
+    "outp": "Outpatient procedure tariff (£)",
+    "combined": "Combined day case   ordinary elective spell tariff (£)",
+    "dayc": "Day case spell tariff (£)",
+    "oelec": "Ordinary elective spell tariff (£)",
+    "trim_oe": "Ordinary elective long stay trim point (days)",
+    "nelec": "Non-elective spell tariff (£)",
+    "trim_ne": "Non-elective long stay trim point (days)",
+    "per_day": "Per day long stay payment (for days exceeding trim point) (£)",
+    "ssem": "Reduced short stay emergency tariff  applicable?",
+    "ssem_pct": "% applied in calculation of reduced short stay emergency tariff ",
+    "ssem_price": "Reduced short stay emergency tariff (£)",
+}
 SHEET_SHORT_NAMES: tuple[str, ...] = tuple(SHEET_COLUMNS)
 
 MONEY = T.DecimalType(19, 4)

@@ -97,22 +97,29 @@ def scan_episodes(spark: SparkSession, source: str | DataFrame, fmt: str = "parq
     return bind_episode_columns(df)
 
 
-def select_sheet_columns(df: DataFrame, sheet_year: str) -> DataFrame:
+def select_sheet_columns(df: DataFrame, sheet_year: str, headers: dict[str, str] = SHEET_COLUMNS) -> DataFrame:
     """The twelve priced columns of one sheet by exact name, renamed to short names."""
-    missing = [name for name in SHEET_COLUMNS.values() if name not in df.columns]
+    missing = [name for name in headers.values() if name not in df.columns]
     if missing:
         raise SchemaMismatch(f"sheet {sheet_year} lacks columns {missing}")
     return df.selectExpr(
         f"'{sheet_year}' AS sheet_year",
-        *[f"CAST(`{stored}` AS STRING) AS {short}" for short, stored in SHEET_COLUMNS.items()],
+        *[f"CAST(`{stored}` AS STRING) AS {short}" for short, stored in headers.items()],
     )
 
 
 def scan_rate_sheets(
-    spark: SparkSession, sheets: dict[str, str | DataFrame], fmt: str = "parquet"
+    spark: SparkSession,
+    sheets: dict[str, str | DataFrame],
+    fmt: str = "parquet",
+    headers: dict[str, str] = SHEET_COLUMNS,
 ) -> DataFrame:
-    """All sheets as one text table with a sheet_year tag; repeated rows are kept."""
-    frames = [select_sheet_columns(_load(spark, src, fmt), year) for year, src in sheets.items()]
+    """All sheets as one text table with a sheet_year tag; repeated rows are kept.
+
+    headers maps the short names to the sheets' own; ``schemas.PUBLISHED_SHEET_COLUMNS`` fits
+    sheets as downloaded.
+    """
+    frames = [select_sheet_columns(_load(spark, src, fmt), year, headers) for year, src in sheets.items()]
     return reduce(DataFrame.unionByName, frames)
 
 

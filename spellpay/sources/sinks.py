@@ -18,6 +18,9 @@ it completely.  Jobs validate their rows before they replace a result table.
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +49,17 @@ def table_location(spark: SparkSession, job: str, table: str, source: str | None
     return f"{output_root(spark)}/{scope}/{table}"
 
 
+@contextmanager
+def working_database(spark: SparkSession) -> Iterator[str]:
+    """Name of a new database for the working tables of one run, which are dropped with it at the end."""
+    name = f"spellpay_run_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{output_root(spark)}/working/{name}'")
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
 def replace_table(df: DataFrame, path: str, sort_within: tuple[str, ...] = ()) -> None:
     """Write df as the whole content of the table at path, replacing what was there."""
     if sort_within:

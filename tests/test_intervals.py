@@ -49,3 +49,15 @@ def test_many_stays_of_one_patient(spark):
     rows = [(42, i, t + timedelta(hours=5 * i), t + timedelta(hours=5 * i + 4)) for i in range(3000)]
     rows += [(42, 5000, t + timedelta(hours=10), t + timedelta(hours=30))]
     assert _run(spark, rows) == _brute(rows)
+
+
+def test_stays_of_many_years(spark):
+    t = datetime(2017, 6, 1, 8)
+    rows = [
+        (7, 1, t, datetime(9999, 12, 31)),  # no real end date
+        (7, 2, t + timedelta(days=500), t + timedelta(days=1500)),
+        (7, 3, t + timedelta(days=1499), t + timedelta(days=1501)),
+        (7, 4, datetime(1890, 1, 1), t + timedelta(hours=1)),
+        (7, 5, datetime(1950, 1, 1), datetime(1950, 1, 2)),
+    ]
+    assert _run(spark, rows) == _brute(rows)
