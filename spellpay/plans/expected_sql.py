@@ -617,3 +617,28 @@ EMERGENCY_READMISSIONS_SQL = pricing_stages(False, """stays AS (
 FROM (SELECT *, row_number() OVER (PARTITION BY hesid, spell ORDER BY prior_end DESC, prior_spell DESC) AS position
       FROM pairs) q
 WHERE position = 1"""
+
+_STAY_PROVIDERS_CTE = """stay_providers AS (
+  SELECT hesid, spell, min(code) AS code FROM (
+    SELECT *, min(epiorder) OVER (PARTITION BY hesid, spell) AS first FROM (
+      SELECT try_cast(trim(hesid) AS BIGINT) AS hesid, try_cast(trim(spell) AS BIGINT) AS spell,
+        try_cast(trim(epiorder) AS BIGINT) AS epiorder, nullif(upper(trim(procode)), '') AS code
+      FROM episode_providers)
+    WHERE hesid IS NOT NULL AND spell IS NOT NULL AND epiorder IS NOT NULL)
+  WHERE epiorder = first GROUP BY hesid, spell)"""
+
+PAYMENTS_BY_PROVIDER_SQL = pricing_stages(False, _STAY_PROVIDERS_CTE) + """SELECT coalesce(code, 'unknown') AS provider_code,
+  dt_effect, count(*) AS payment_rows, count(DISTINCT (r.hesid, r.spell)) AS spells,
+  CAST(sum(final_payment) AS DECIMAL(38,4)) AS total_payment
+FROM recorded r LEFT JOIN stay_providers p ON r.hesid = p.hesid AND r.spell = p.spell GROUP BY ALL"""
+
+STAYS_BEYOND_TRIM_POINT_BY_HRG_SQL = pricing_stages(both_modes=True) + """SELECT HRGcode, dt_effect, trim_point,
+  count(*) AS stays, count(*) FILTER (excess > 0) AS stays_beyond,
+  count(*) FILTER (excess > 0) / count(*) AS share_beyond,
+  CAST(median(excess) FILTER (excess > 0) AS DOUBLE) AS median_excess_days
+FROM (
+  SELECT HRGcode, dt_effect, hesid, spell,
+    CASE spell_class WHEN 'non-elective' THEN 'trim_nelec' ELSE 'trim_oelec' END AS trim_point,
+    max(speldur - CASE spell_class WHEN 'non-elective' THEN c_trim_nelec ELSE c_trim_oelec END) AS excess
+  FROM priced WHERE spell_class NOT IN ('daycase', 'outpatient') GROUP BY ALL)
+WHERE excess IS NOT NULL GROUP BY ALL"""

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("hes_episodes", "tariff_apc_1718", "tariff_apc_1819")
+TABLES = ("hes_episodes", "tariff_apc_1718", "tariff_apc_1819", "episode_providers")
 
 
 def data_root() -> str:

@@ -10,6 +10,7 @@ from spellpay.operators.conform import InvalidRows
 from spellpay.plans import expected_sql as E
 from spellpay.plans import jobs
 from spellpay.sources import sinks
+from spellpay.sources.readers import DEFAULT_PERIODS, SchemaMismatch
 
 
 def test_publish_payments_ids_and_rerun(spark, sf001):
@@ -81,3 +82,9 @@ def test_clustered_spells_layout(spark, sf001):
     for (_, high), (low, _) in zip(ranges, ranges[1:]):
         assert high <= low, "files hold disjoint, ordered key ranges"
     _file_key_ranges(sinks.table_location(spark, "write_clustered_spells", "rate_card", sf001), ["HRGcode", "dt_effect", "dt_expire"])
+
+
+def test_sheet_without_a_published_header_fails(spark, sf001):
+    sheet = spark.createDataFrame([("AA01A",)], "`HRG code` string")
+    with pytest.raises(SchemaMismatch):
+        jobs.price_tariff_years(spark, f"{sf001}/hes_episodes.parquet", {DEFAULT_PERIODS[0]: sheet}, "one header")

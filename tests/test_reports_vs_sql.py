@@ -25,6 +25,8 @@ REPORTS = [
     (reports, "payment_totals_by_mode"),
     (reports, "reprice_by_both_years"),
     (reports, "rate_card_year_changes"),
+    (reports, "payments_by_provider"),
+    (reports, "stays_beyond_trim_point_by_hrg"),
     (quality, "episode_quality_report"),
     (quality, "repeated_episode_rows"),
     (quality, "multi_code_spells"),
