@@ -72,9 +72,9 @@ def test_spells_combine_map_side(spark, sf001):
     assert "partial_min" in plan and "partial_max" in plan and "partial_collect_set" in plan, plan
 
 
-def test_overlap_probe_is_keyed_by_patient_and_week(spark, sf001):
+def test_overlap_probe_is_keyed_by_patient_and_block(spark, sf001):
     from spellpay.plans import quality
 
     plan = quality.overlapping_spells(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     join_lines = [line for line in plan.splitlines() if "Join Inner" in line]
-    assert join_lines and all("week" in line and "hesid" in line for line in join_lines), plan
+    assert join_lines and all("level" in line and "block" in line and "hesid" in line for line in join_lines), plan
