@@ -7,7 +7,9 @@ position among the tokens of its file, so any block can be decoded alone.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -32,34 +34,68 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 class WordEncoder:
-    """Encodes texts word by word, for tokenizers that drop white space and never join words across it.
+    """Encodes texts, word by word where a tokenizer marks the ends of words.
 
-    Known words are looked up, so the tokenizer sees each new word once.
+    Such a tokenizer drops white space and never joins words across it, so known words are looked up
+    and it sees each new one once.  Any other tokenizer gets whole texts.
     """
 
-    #: Words kept; the store starts anew beyond that.
-    KNOWN_WORDS = 600_000
+    #: Words kept; beyond that only those of the texts at hand stay.
+    KNOWN_WORDS = 1_000_000
+    #: New words encoded as one text.
+    TOGETHER = 1000
+    #: Lower-case letters that no normalisation changes, and marks that are encoded apart from letters before them.
+    LETTERS = re.compile("[a-z\u00df-\u00f6\u00f8-\u017f\u0430-\u045f]+")
+    MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
+        rules = json.loads(tokenizer_json)
+        suffix = rules["model"].get("end_of_word_suffix")
+        self.by_word = bool(suffix)
+        if self.by_word:
+            parts = [{"type": "WhitespaceSplit"}, {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]
+            rules |= {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": parts}}
+            self.letters_only = Tokenizer.from_str(json.dumps(rules))
+            self.ends_word = np.zeros(max(rules["model"]["vocab"].values()) + 1, bool)
+            self.ends_word[[number for piece, number in rules["model"]["vocab"].items() if piece.endswith(suffix)]] = True
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit little-endian integers; none for a null text."""
+        if not self.by_word:
+            return [_id_bytes(found.ids) for found in self.tokenizer.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)]
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split).difference(self.known))
+        own = set().union(*split)
+        new = own.difference(self.known)
         if len(self.known) + len(new) > self.KNOWN_WORDS:
-            self.known = {}
-            new = list(set().union(*split))
-        # A full stop or comma after a letter is a word of its own.
-        ended = {word: word[:-1] for word in new if word[-1:] in (".", ",") and word[-2:-1].isalpha()}
-        whole = list({".", ",", *ended.values(), *(word for word in new if word not in ended)}.difference(self.known))
-        for word, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        for word, stem in ended.items():
-            self.known[word] = self.known[stem] + self.known[word[-1]]
+            self.known = {word: self.known[word] for word in own.difference(new)}
+        self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def _learn(self, new: set[str]) -> None:
+        parts = {}
+        for word in new:
+            stem = word.rstrip(self.MARKS)
+            letters = stem.lower()
+            if self.LETTERS.fullmatch(letters):
+                parts[word] = letters, word[len(stem) :]
+        plain = list({letters for letters, _ in parts.values()}.difference(self.known))
+        for first in range(0, len(plain), self.TOGETHER):
+            some = plain[first : first + self.TOGETHER]
+            ids = np.array(self.letters_only.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
+            ends, packed = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), ids.tobytes()
+            self.known.update(zip(some, (packed[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)), strict=True))
+        others = list({marks for _, marks in parts.values()}.union(new.difference(parts)).difference(self.known))
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.known[word] = _id_bytes(found.ids)
+        for word, (letters, marks) in parts.items():
+            self.known[word] = self.known[letters] + self.known[marks]
+
+
+def _id_bytes(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
 
 _encoders: dict[int, WordEncoder] = {}
 
