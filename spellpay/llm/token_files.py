@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from spellpay.llm.storage import documents, run_location
 from spellpay.llm.text import slices
@@ -55,9 +56,11 @@ class WordEncoder:
         suffix = rules["model"].get("end_of_word_suffix")
         self.by_word = bool(suffix)
         if self.by_word:
-            parts = [{"type": "WhitespaceSplit"}, {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]
-            rules |= {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": parts}}
+            rules |= {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "WhitespaceSplit"}}
             self.letters_only = Tokenizer.from_str(json.dumps(rules))
+            as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+            wide = filter(self.LETTERS.fullmatch, map(chr, range(128, 0x460)))
+            self.byte_letters = {ord(letter): as_bytes.pre_tokenize_str(letter)[0][0] for letter in wide}
             self.ends_word = np.zeros(max(rules["model"]["vocab"].values()) + 1, bool)
             self.ends_word[[number for piece, number in rules["model"]["vocab"].items() if piece.endswith(suffix)]] = True
 
@@ -74,23 +77,28 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def _learn(self, new: set[str]) -> None:
-        parts = {}
-        for word in new:
-            stem = word.rstrip(self.MARKS)
-            letters = stem.lower()
-            if self.LETTERS.fullmatch(letters):
-                parts[word] = letters, word[len(stem) :]
-        plain = list({letters for letters, _ in parts.values()}.difference(self.known))
-        for first in range(0, len(plain), self.TOGETHER):
-            some = plain[first : first + self.TOGETHER]
-            ids = np.array(self.letters_only.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
-            ends, packed = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), ids.tobytes()
-            self.known.update(zip(some, (packed[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)), strict=True))
-        others = list({marks for _, marks in parts.values()}.union(new.difference(parts)).difference(self.known))
-        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+        if not new:
+            return
+        words = list(new)
+        stems = [word.rstrip(self.MARKS) for word in words]
+        letters = " ".join(stems).lower().split(" ")
+        plain = set(filter(self.LETTERS.fullmatch, set(letters)))
+        ends = [word[len(stem) :] for word, stem in zip(words, stems, strict=True)]
+        others = {word for word, low in zip(words, letters, strict=True) if low not in plain}
+        sought = list(plain.difference(self.known))
+        for first in range(0, len(sought), self.TOGETHER):
+            some = sought[first : first + self.TOGETHER]
+            joined = " ".join(some).translate(self.byte_letters)
+            ids = np.array(self.letters_only.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+            cuts, packed = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), ids.tobytes()
+            self.known.update(zip(some, (packed[a:b] for a, b in zip([0, *cuts[:-1]], cuts, strict=True)), strict=True))
+        whole = list(others.union(ends).difference(self.known))
+        for word, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False), strict=True):
             self.known[word] = _id_bytes(found.ids)
-        for word, (letters, marks) in parts.items():
-            self.known[word] = self.known[letters] + self.known[marks]
+        known = self.known
+        for word, low, end in zip(words, letters, ends, strict=True):
+            if low in plain:
+                known[word] = known[low] + known[end] if end else known[low]
 
 
 def _id_bytes(ids: list[int]) -> bytes:

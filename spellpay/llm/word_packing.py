@@ -25,15 +25,13 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     total = len(values)
     padded = np.concatenate([values, np.zeros(LAYOUTS[0][0], np.uint64)])
     selectors = np.full(total, ESCAPE, np.int8)
-    widest = int(values.max()).bit_length() if total else 0
+    # The largest of the next so many values from each place on.
+    largest, reach = padded if padded.max() >> np.uint64(32) else padded.astype(np.uint32), 1
     for selector in range(len(LAYOUTS) - 1, -1, -1):
         count, bits = LAYOUTS[selector]
-        if widest <= bits:
-            selectors[:] = selector
-            continue
-        wide = np.zeros(len(padded) + 1, np.int32)
-        np.cumsum(padded >> np.uint64(bits) > 0, out=wide[1:])
-        fits = wide[count : count + total] == wide[:total]
+        if count > reach:
+            largest, reach = np.maximum(largest[: reach - count], largest[count - reach :]), count
+        fits = largest[:total] <= (1 << bits) - 1
         if not fits.any():
             break
         selectors[fits] = selector

@@ -71,6 +71,20 @@ def test_token_files_round_trip(spark, docs):
     assert token_files.read_token_files(spark, empty).count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_encoder_agrees_with_tokenizer(name):
+    texts = [
+        None, "", " a  b\n\n", "É Σας İstanbul ŒUVRE ǅ ſt ẞ K Å naïve!!! don't it's, 3.5% x... <|endoftext|>. ЙОГ",
+        "a\tb c d\u0301 \u0301x ﬁ ½ 東京。 \ufb2aa", "'s! ''. -- ,, Don't. DON'T", " ".join(words(3000, 6)),
+    ]
+    definition = token_files.tokenizer_text(name=name)
+    encoder, tokenizer = token_files.WordEncoder(definition), Tokenizer.from_str(definition)
+    encoder.KNOWN_WORDS = 20
+    for _ in range(2):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
+        assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
 def test_near_duplicates(docs):
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in near_duplicates.near_duplicates(docs, location()).collect()}
     assert {k: v[1] for k, v in found.items()} == {k: {4: 3, 8: 7, 9: 7}.get(k, k) for k in TEXTS}
