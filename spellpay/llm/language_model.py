@@ -1,214 +1,325 @@
 """Score documents with a word n-gram language model learned from the same corpus.
 
-1. Groups of documents count their distinct words; sums over all groups give the
-   corpus count of every word, and each group gets back those of its own words.
-2. Words above a share of the corpus form the vocabulary, all others are one class.  Pairs
-   and triples above a share are kept.  Shares bound the model whatever the corpus size:
-   at most one over the share of each kind.
-3. The model is a compact trie that every task maps into memory.  A word outside the
-   vocabulary has the class's probability times its own within the class.
+The model keeps every word, pair and triple of the training documents, so it grows with the
+corpus; no task and not the driver ever holds more than a part of it.
+
+1. Documents are taken in blocks.  Each block sends its distinct triples, with their counts
+   in training documents, to shards by a hash of the first two words.
+2. Each shard builds a trie of its triples and sends back the counts of those asked for.  The
+   count of a pair is that of all triples it begins, so it is known there too.
+3. The shards' sums for each first word meet in shards by word, which answer the blocks.
+4. Each block joins the answers to its texts and adds up their probabilities.
+
+Probabilities are interpolated with absolute discounting, down to smoothed word counts.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spellpay.llm.ngram_trie import END, FIRST_WORD, START, UNKNOWN, NgramTrie
+from spellpay.llm.ngram_trie import NgramTrie
 from spellpay.llm.storage import documents, fold, run_location, written
-from spellpay.llm.text import batches
+from spellpay.llm.text import batches, mix
 
-#: Documents whose ids share a quotient by this count their words together.
-GROUP_DOCUMENTS = 1024
-#: Least share of all tokens for a word of the vocabulary, and for a pair or triple of words.
-WORD_SHARE, NGRAM_SHARE = 5e-5, 1e-6
-#: Added to each count in the unigram baseline, and within the class of rare words.
+#: Bytes of text in a block of documents, and for each shard of the model.
+BLOCK_BYTES, SHARD_BYTES = 14 << 20, 12 << 20
+#: Added to each count in the unigram baseline.
 ADDED = 0.1
-END_HASH = 1
+DISCOUNT = 0.5
+#: Stand for the start and the end of a text, and for what follows the end.  A start is as frequent as an end.
+EDGE_HASH, AFTER_HASH = 1, 2
 HELD_OUT_FOLDS = 10
+#: Bits of a word's hash that are kept and sent: of 100 million words, about one pair shares a hash.
+HASH_BITS = 52
+TEXTS, TRIPLES, COUNTS, WORDS, ASKED = range(5)
+#: A packed message to a block or shard from another.
+MESSAGE = "to long, sender long, kind int, data binary"
+
+
+def _pack(*arrays: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes as the greatest needs, with their first bytes together, and so on, compressed."""
+    parts = []
+    for array in arrays:
+        narrow = np.ascontiguousarray(array, np.min_scalar_type(array.max(initial=0)))
+        parts.append((narrow.dtype.str, narrow.shape, narrow.reshape(-1).view(np.uint8).reshape(-1, narrow.itemsize).T.tobytes()))
+    data = pickle.dumps(parts, 5)
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpack(data: bytes) -> list[np.ndarray]:
+    parts = pickle.loads(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True))
+    return [
+        np.ascontiguousarray(np.frombuffer(flat, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(shape)
+        for kind, shape, flat in parts
+    ]
+
+
+def _steps(values: np.ndarray) -> np.ndarray:
+    """Differences of growing values, which pack better; _sums() undoes it."""
+    return np.diff(values.astype(np.uint64), prepend=np.uint64(0))
+
+
+def _sums(steps: np.ndarray) -> np.ndarray:
+    return np.cumsum(steps, dtype=np.uint64)
+
+
+def _messages(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else ([],) * 4
+    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["to", "sender", "kind", "data"])
 
 
-def _count_words(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(group, word, n) of rows (id, text, training): n counts training documents only."""
+class Block(NamedTuple):
+    """Texts end to end as numbers of distinct words; each starts and ends with the edge."""
+
+    words: np.ndarray
+    flat: np.ndarray
+    starts: np.ndarray
+    ids: np.ndarray
+    has_id: np.ndarray
+    training: np.ndarray
+
+    def key(self) -> int:
+        """A hash of the texts and ids in their order."""
+        places = mix(np.arange(len(self.flat), dtype=np.uint64) + np.uint64(1))
+        ids = mix(self.ids.view(np.uint64) + places[self.starts])
+        return int((mix(self.words[self.flat] ^ places).sum(dtype=np.uint64) + ids.sum(dtype=np.uint64)).view(np.int64))
+
+    def word_shards(self, shards: int) -> tuple[np.ndarray, np.ndarray]:
+        """The order of the distinct words by shard, and the bounds of the shards."""
+        return _by_shard(self.words, shards)
+
+    def triples(self, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(place of each distinct triple, number of the triple at each token, order by shard and first word, bounds).
+
+        A token's triple is the word before it, itself and the next word.
+        """
+        tokens = self.tokens()
+        hashes = self.words[self.flat]
+        after = np.append(hashes[1:], np.uint64(AFTER_HASH))
+        after[self.starts - 1] = AFTER_HASH
+        contexts = mix(hashes[tokens - 1] * np.uint64(0x9E3779B97F4A7C15) + hashes[tokens])
+        _, first, numbers = np.unique(mix(contexts + after[tokens] * np.uint64(0xD6E8FEB86659FD93)), return_index=True, return_inverse=True)
+        at = tokens[first]
+        return at, numbers, *_by_shard(contexts[first], shards, self.flat[at - 1])
+
+    def tokens(self) -> np.ndarray:
+        """Places of all words and ends."""
+        inside = np.ones(len(self.flat), bool)
+        inside[self.starts] = False
+        return np.flatnonzero(inside)
+
+
+def _by_shard(hashes: np.ndarray, shards: int, within: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The order by shard, and by the numbers within it, and the bounds of the shards."""
+    shard = (mix(hashes) % np.uint64(shards)).astype(np.int64)
+    return np.argsort((shard << 32) + within, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(shard, minlength=shards))])
+
+
+def _blocks(parts: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """Blocks of rows (id, text, training)."""
+    held, size = [], 0
     for part in parts:
-        groups = part.column(0).fill_null(-1).to_numpy(zero_copy_only=False) // GROUP_DOCUMENTS
-        training = part.column(2).to_numpy(zero_copy_only=False).astype(np.int64)
-        names, places = np.unique(groups, return_inverse=True)
-        found = []
         for first, last, words in batches(part.column(1)):
-            rows = words.rows() + first
-            order = np.lexsort((words.hashes, places[rows]))
-            rows, hashes = rows[order], words.hashes[order]
-            new = np.ones(len(rows), bool)
-            new[1:] = (hashes[1:] != hashes[:-1]) | (places[rows][1:] != places[rows][:-1])
-            starts = np.flatnonzero(new)
-            counts = np.add.reduceat(training[rows], starts) if len(starts) else starts
-            found.append((places[rows[starts]], hashes[starts], counts))
-            ends = np.bincount(places[first:last], training[first:last], len(names)).astype(np.int64)
-            own = np.unique(places[first:last])
-            found.append((own, np.full(len(own), END_HASH, np.uint64), ends[own]))
-        if found:
-            place, hashes, counts = (np.concatenate(x) for x in zip(*found, strict=True))
-            order = np.lexsort((hashes, place))
-            place, hashes, counts = place[order], hashes[order], counts[order]
-            starts = np.flatnonzero(np.diff(place, prepend=-1) | (np.diff(hashes.view(np.int64), prepend=0) != 0))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names[place[starts]]), pa.array(hashes[starts].view(np.int64)), pa.array(np.add.reduceat(counts, starts))],
-                ["group", "word", "n"],
-            )
-
-
-class Numbering:
-    """Numbers for the vocabulary's word hashes; every other word is UNKNOWN."""
-
-    def __init__(self, hashes: np.ndarray):
-        self.hashes = np.sort(hashes)
-        self.seen = np.zeros(1 << 20, bool)
-        self.seen[self._slots(self.hashes)] = True
-
-    def _slots(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes & np.uint64(len(self.seen) - 1)).astype(np.int64)
-
-    def sequences(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Texts end to end, each between START and END, and where each starts."""
-        numbers = np.full(len(hashes), UNKNOWN, np.int64)
-        maybe = np.flatnonzero(self.seen[self._slots(hashes)])
-        at = np.searchsorted(self.hashes, hashes[maybe])
-        known = self.hashes[np.minimum(at, len(self.hashes) - 1)] == hashes[maybe]
-        numbers[maybe[known]] = at[known] + FIRST_WORD
-        starts = bounds[:-1] + 2 * np.arange(len(bounds) - 1)
-        flat = np.full(len(hashes) + 2 * len(starts), -1, np.int64)
-        flat[starts] = START
-        flat[bounds[1:] + 2 * np.arange(len(starts)) + 1] = END
-        flat[flat < 0] = numbers
-        return flat, starts
-
-
-def _count_ngrams(parts: Iterator[pa.RecordBatch], numbering: Numbering) -> Iterator[pa.RecordBatch]:
-    """(a, b, c, n) of the pairs (with c = -1) and the triples of known words in each batch of texts."""
-    kinds = len(numbering.hashes) + FIRST_WORD
-    for part in parts:
-        found: list[list[np.ndarray]] = [[], []]
-        for _, _, words in batches(part.column(0)):
-            flat, _ = numbering.sequences(words.hashes, words.bounds)
-            inside = flat[1:] != START
-            pairs = (flat[:-1] * kinds + flat[1:])[inside]
-            known = flat != UNKNOWN
-            whole = inside[:-1] & inside[1:] & known[:-2] & known[1:-1] & known[2:]
-            triples = ((flat[:-2] * kinds + flat[1:-1]) * kinds + flat[2:])[whole]
-            found[0].append(pairs)
-            found[1].append(triples)
-        for size, keys in enumerate(found, 2):
-            keys, counts = np.unique(np.concatenate(keys) if keys else np.zeros(0, np.int64), return_counts=True)
-            words = [keys // kinds ** (size - 1 - place) % kinds for place in range(size)]
-            words += [np.full(len(keys), -1)] * (3 - size)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*words, counts)], ["a", "b", "c", "n"])
-
-
-_tries: dict[str, NgramTrie] = {}
-
-
-def _mapped(run: str, model: Broadcast) -> NgramTrie:
-    """The run's trie, mapped once by each worker."""
-    if run not in _tries:
-        _tries.clear()
-        _tries[run] = NgramTrie.mapped(model.value)
-    return _tries[run]
+            rows = part.slice(first, last - first)
+            held.append((words, rows.column(0), rows.column(2)))
+            size += rows.column(1).nbytes
+            if size >= BLOCK_BYTES:
+                yield _block(held)
+                held, size = [], 0
+    if held:
+        yield _block(held)
+
+
+def _block(held: list) -> Block:
+    lengths = np.concatenate([np.diff(words.bounds) for words, _, _ in held]) + 2
+    starts = np.cumsum(lengths) - lengths
+    flat = np.zeros(lengths.sum(), np.uint64)
+    flat[starts] = flat[starts + lengths - 1] = EDGE_HASH
+    flat[flat == 0] = np.concatenate([words.hashes for words, _, _ in held]) >> np.uint64(64 - HASH_BITS)
+    ids, training = (pa.concat_arrays([x[k] for x in held]) for k in (1, 2))
+    return Block(
+        *np.unique(flat, return_inverse=True), starts, ids.fill_null(0).to_numpy(zero_copy_only=False),
+        ids.is_valid().to_numpy(zero_copy_only=False), training.to_numpy(zero_copy_only=False),
+    )
+
+
+def _send_triples(parts: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct triples to the shards of their first two words."""
+    for block in _blocks(parts):
+        key, (at, numbers, order, bounds) = block.key(), block.triples(shards)
+        lengths = np.diff(block.starts, append=len(block.flat)) - 1
+        counts = np.bincount(numbers, np.repeat(block.training, lengths), len(at)).astype(np.int64)[order]
+        at = at[order]
+        after = np.append(block.flat[1:], 0)
+        after[block.starts - 1] = len(block.words)
+        words, local = np.append(block.words, np.uint64(AFTER_HASH)), np.zeros(len(block.words) + 1, np.int64)
+        triples = np.stack([block.flat[at - 1], block.flat[at], after[at]])
+        rows = []
+        for shard in np.flatnonzero(np.diff(bounds)).tolist():
+            own = slice(bounds[shard], bounds[shard + 1])
+            seen = np.zeros(len(words), bool)
+            seen[triples[:, own]] = True
+            used = np.flatnonzero(seen)
+            local[used] = np.arange(len(used))
+            rows.append((shard, key, TRIPLES, _pack(_steps(words[used]), _steps(local[triples[0, own]]), local[triples[1:, own]], counts[own])))
+        yield _messages(rows)
+
+
+def _send_texts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block to itself, to meet the answers."""
+    for block in _blocks(parts):
+        ids = block.ids.view(np.uint64)
+        yield _messages([(block.key(), 0, TEXTS, _pack(_steps(block.words), block.flat, _steps(block.starts), ids, block.has_id, block.training))])
+
+
+def _ask_words(parts: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct words to their shards."""
+    for block in _blocks(parts):
+        key, (order, bounds) = block.key(), block.word_shards(shards)
+        words = block.words[order]
+        yield _messages([(k, key, ASKED, _pack(_steps(words[bounds[k] : bounds[k + 1]]))) for k in np.flatnonzero(np.diff(bounds)).tolist()])
+
+
+def _count_triples(messages: pa.Table, shards: int) -> pa.Table:
+    """A shard's answers to the blocks, and its sums for each first word to the shards by word."""
+    shard, senders = messages["to"][0].as_py(), messages["sender"].to_pylist()
+    words, first, others, counts = zip(*(_unpack(x.as_py()) for x in messages["data"]), strict=True)
+    distinct, numbers = np.unique(np.concatenate([_sums(x) for x in words]), return_inverse=True)
+    offsets = np.cumsum([0, *map(len, words)])
+    triples = np.concatenate(
+        [numbers[offset + np.vstack([_sums(a), b]).astype(np.int64)] for offset, a, b in zip(offsets, first, others, strict=False)], 1
+    )
+    bounds, counts = np.cumsum([0, *map(len, counts)]), np.concatenate(counts).astype(np.int64)
+    learned = counts > 0
+    trie = NgramTrie(len(distinct), triples[:, learned], counts[learned])
+    found = np.zeros((3, len(counts)), np.int64)
+    found[:, learned] = trie.own_counts()
+    found[:, ~learned] = trie.counts(triples[:, ~learned])
+    rows = [(to, shard, COUNTS, _pack(*found[:, a:b])) for to, a, b in zip(senders, bounds, bounds[1:], strict=False)]
+    totals = np.bincount(trie.first, trie.pair_counts, len(distinct)).astype(np.int64)
+    followers = np.bincount(trie.first, minlength=len(distinct))
+    order, bounds = _by_shard(distinct, shards)
+    for to in range(shards):
+        own = order[bounds[to] : bounds[to + 1]]
+        own = own[totals[own] > 0]
+        if len(own):
+            rows.append((to, shard, WORDS, _pack(_steps(distinct[own]), totals[own], followers[own])))
+    return pa.Table.from_batches([_messages(rows)])
+
+
+def _count_words(messages: pa.Table) -> pa.Table:
+    """A word shard's answers to the blocks, with its training tokens and distinct words in one more row."""
+    shard, known, asked = messages["to"][0].as_py(), [], []
+    for row in messages.to_pylist():
+        (known if row["kind"] == WORDS else asked).append((row["sender"], _unpack(row["data"])))
+    columns = [np.concatenate([_sums(x[0]) if k == 0 else x[k] for _, x in known] or [np.zeros(0, np.uint64)]) for k in range(3)]
+    words, numbers = np.unique(columns[0], return_inverse=True)
+    sums = np.zeros((2, len(words) + 1), np.int64)
+    for k in range(2):
+        sums[k, :-1] = np.bincount(numbers, columns[k + 1], len(words))
+    rows = []
+    for sender, (steps,) in asked:
+        sought = _sums(steps)
+        at = np.searchsorted(words, sought)
+        at[np.append(words, np.uint64(0))[at] != sought] = len(words)
+        rows.append((sender, shard, WORDS, _pack(*sums[:, at])))
+    answers = pa.Table.from_batches([_messages([*rows, (0, shard, ASKED, b"")])])
+    totals = np.zeros((2, len(answers)), np.int64)
+    totals[:, -1] = sums[0].sum(), len(words)
+    return answers.append_column("tokens", pa.array(totals[0])).append_column("words", pa.array(totals[1]))
+
+
+def _score(messages: pa.Table, shards: int, tokens: int, distinct: int) -> pa.Table:
+    """Scores of a block's texts.  Equal blocks have one key and get equal answers."""
+    texts, answers = [], {}
+    for row in messages.to_pylist():
+        if row["kind"] == TEXTS:
+            texts.append(row["data"])
+        else:
+            answers[row["kind"], row["sender"]] = row["data"]
+    if not texts:
+        raise ValueError("docs gave other rows, or another order, when read again")
+    words, flat, starts, ids, has_id, training = _unpack(texts[0])
+    words, flat, starts = _sums(words), flat.astype(np.int64), _sums(starts).astype(np.int64)
+    block = Block(words, flat, starts, ids.astype(np.uint64).view(np.int64), has_id > 0, training > 0)
+
+    def gathered(kind: int, order: np.ndarray, bounds: np.ndarray, columns: int) -> np.ndarray:
+        found = np.zeros((columns, len(order)), np.int64)
+        for shard in np.flatnonzero(np.diff(bounds)).tolist():
+            if (kind, shard) not in answers:
+                raise ValueError("docs gave other rows, or another order, when read again")
+            found[:, order[bounds[shard] : bounds[shard + 1]]] = _unpack(answers[kind, shard])
+        return found
+
+    _, numbers, order, bounds = block.triples(shards)
+    triple, pair, pair_followers = gathered(COUNTS, order, bounds, 3)[:, numbers]
+    total, followers = gathered(WORDS, *block.word_shards(shards), 2)
+    at = block.tokens()
+    word, before = block.flat[at], block.flat[at - 1]
+    single = (total[word] + ADDED) / (tokens + ADDED * (distinct + 1))
+
+    def interpolated(count, context, following, lower):
+        return np.where(context > 0, (np.maximum(count - DISCOUNT, 0) + DISCOUNT * following * lower) / np.maximum(context, 1), lower)
+
+    value = interpolated(pair, total[before], followers[before], single)
+    # The triple that ends with a token is that of the token before it; a text's first word has none.
+    later = np.flatnonzero(np.diff(at) == 1) + 1
+    value[later] = interpolated(triple[later - 1], pair[later - 1], pair_followers[later - 1], value[later])
+    first = block.starts - np.arange(len(block.starts))
+    sums = [np.add.reduceat(x, first) for x in (np.ones(len(at), np.int64), (total[word] > 0).astype(np.int64), np.log10(single), np.log10(value))]
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
+    return pa.concat_tables([pa.table([pa.array(block.ids, mask=~block.has_id), pa.array(~block.training), *map(pa.array, sums)], names=names)] * len(texts))
 
 
 def score_documents(docs: DataFrame, location: str) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for each row of docs.
 
-    docs needs ``doc_id`` and ``text``.  A text's tokens are its words between white space,
-    without regard to A-Z case, and one end; a null text is the end alone.  The model learns from
-    all documents but a tenth, by a checksum of doc_id, which is held out; rows without an id
-    are held out too.  base_score is the log10 probability by smoothed word counts alone, score
-    that by the n-gram model.  With nothing to learn from, every text scores by smoothing alone.
+    docs needs ``doc_id`` and ``text``, and must give the same rows in the same order each time it
+    is read, as a written table does; otherwise the job fails.  A text's tokens are its words
+    between white space, without regard to A-Z case, and one end; a null text is the end alone.
+    The model learns from all documents but a tenth, by a checksum of doc_id, which is held out;
+    rows without an id are held out too.  base_score is the log10 probability by smoothed word
+    counts alone, score that by the n-gram model.  With nothing to learn from, every text scores
+    by smoothing alone.
     """
     texts = docs.select(
         F.col("doc_id").cast("long").alias("id"),
         "text",
         F.coalesce(fold("doc_id", HELD_OUT_FOLDS) != 0, F.lit(False)).alias("training"),
     )
-    same_word = Window.partitionBy("word")
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    shards = 1 + size // SHARD_BYTES
     counted = written(
-        texts.mapInArrow(_count_words, "group long, word long, n long").select(
-            "group",
-            "word",
-            F.sum("n").over(same_word).alias("total"),
-            (F.row_number().over(same_word.orderBy("group")) == 1).alias("first"),
-        ),
-        f"{location}/words",
+        texts.mapInArrow(lambda parts: _send_triples(parts, shards), MESSAGE)
+        .groupBy("to").applyInArrow(lambda messages: _count_triples(messages, shards), MESSAGE),
+        f"{location}/triples",
     )
-    once = counted.where("first and total > 0")
-    tokens, distinct = once.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.lit(1))).first()
-    # At most 1 / WORD_SHARE rows.
-    frequent = once.where((F.col("total") >= WORD_SHARE * tokens) & (F.col("word") != END_HASH)).select("word", "total").toArrow()
-    hashes = frequent.column(0).to_numpy().view(np.uint64)
-    numbering = Numbering(hashes if len(hashes) else np.zeros(1, np.uint64))
-    singles = np.zeros(len(numbering.hashes) + FIRST_WORD, np.int64)
-    if len(hashes):
-        singles[np.searchsorted(numbering.hashes, hashes) + FIRST_WORD] = frequent.column(1).to_numpy()
-    ends = once.where(F.col("word") == END_HASH).select("total").first()
-    singles[[START, END]] = ends[0] if ends else 0
-    rare_tokens = tokens - int(singles[END:].sum())
-    rare_words = distinct - len(hashes) - bool(ends)
-    singles[UNKNOWN] = rare_tokens
-    ngrams = (
-        texts.where("training").select("text")
-        .mapInArrow(lambda parts: _count_ngrams(parts, numbering), "a long, b long, c long, n long")
-        .groupBy("a", "b", "c").agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= NGRAM_SHARE * tokens)
-        .toArrow()  # at most 1 / NGRAM_SHARE rows of each size
-    )
-    a, b, c, n = (column.to_numpy() for column in ngrams.columns)
-    pair, triple = c < 0, c >= 0
-    trie = NgramTrie.build(
-        singles, np.stack([a, b], 1)[pair], n[pair], np.stack([a, b, c], 1)[triple], n[triple]
+    words = written(
+        texts.mapInArrow(lambda parts: _ask_words(parts, shards), MESSAGE)
+        .union(counted.where(F.col("kind") == WORDS))
+        .groupBy("to").applyInArrow(_count_words, f"{MESSAGE}, tokens long, words long"),
+        f"{location}/words",
     )
-    model = docs.sparkSession.sparkContext.broadcast(trie.to_bytes())
-    all_words = np.log10(tokens + ADDED * (distinct + 1))
-    all_rare = np.log10(rare_tokens + ADDED * (rare_words + 1))
-
-    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        known = counts.column("word").to_numpy().view(np.uint64)
-        order = np.argsort(known)
-        known, totals = known[order], counts.column("total").to_numpy()[order]
-        trie, rows = _mapped(location, model), []
-        for part in texts.to_batches():
-            for first, last, words in batches(part.column("text")):
-                flat, starts = numbering.sequences(words.hashes, words.bounds)
-                hashes = np.full(len(flat), END_HASH, np.uint64)
-                hashes[(flat != START) & (flat != END)] = words.hashes
-                count = totals[np.searchsorted(known, hashes)]
-                own = np.log10(count + ADDED)
-                scored = flat != START
-                values = trie.log10(flat) + np.where(flat == UNKNOWN, own - all_rare, 0)
-                sums = [np.add.reduceat(x, starts) for x in (scored * 1, scored * (count > 0), scored * (own - all_words), values)]
-                ids = part.column("id").slice(first, last - first)
-                rows.append(pa.table([ids, part.column("training").slice(first, last - first), *map(pa.array, sums)], names=names))
-        return pa.concat_tables(rows)
-
-    names = ["doc_id", "training", "n_tokens", "n_known", "base_score", "score"]
+    tokens, distinct = words.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
     scored = (
-        texts.withColumn("group", F.expr(f"floor(coalesce(id, -1L) / {GROUP_DOCUMENTS}D)"))
-        .groupBy("group")
-        .cogroup(counted.select("group", "word", "total").groupBy("group"))
-        .applyInArrow(score, "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double")
+        texts.mapInArrow(_send_texts, MESSAGE)
+        .union(counted.where(F.col("kind") == COUNTS))
+        .union(words.where(F.col("kind") == WORDS).select(counted.columns))
+        .groupBy("to").applyInArrow(
+            lambda messages: _score(messages, shards, tokens, distinct),
+            "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double",
+        )
     )
     return scored.select(
-        "doc_id",
-        (~F.col("training")).alias("held_out"),
-        "n_tokens",
-        "n_known",
-        F.lit(int(tokens)).cast("long").alias("train_tokens"),
-        "base_score",
-        "score",
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(int(tokens)).cast("long").alias("train_tokens"), "base_score", "score"
     )
 
 

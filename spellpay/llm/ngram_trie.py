@@ -1,25 +1,16 @@
-"""Back-off n-gram model in a trie of Elias-Fano coded levels, read from a memory map.
+"""Counts of word pairs and triples in a trie of Elias-Fano coded levels.
 
-Level 1 holds every word number, level 2 the kept pairs and level 3 the kept triples,
-each sorted by context.  A node points to its first child; these pointers only grow, and
-so do the word numbers of a level once each context counts on from the one before it.
-Both are Elias-Fano sequences.  A word is looked up relative to its context: the search
-starts from the last value before the context's children.
+Level 1 holds every word number, level 2 the pairs and level 3 the triples, each sorted by
+context.  A node points to its first child; these pointers only grow, and so do the word
+numbers of a level once each context counts on from the one before it.  Both are Elias-Fano
+sequences.  A word is looked up relative to its context: the search starts from the last
+value before the context's children.
 """
 
 from __future__ import annotations
 
-import io
-import json
-import tempfile
-
 import numpy as np
 
-START, END, UNKNOWN, FIRST_WORD = 0, 1, 2, 3
-DISCOUNT = 0.5
-#: Logarithms are kept as whole numbers of this step.
-LOG_STEP = 1 / 4096
-
 
 class EliasFano:
     """A sequence of whole numbers that never fall: low bits packed, high bits in unary."""
@@ -41,8 +32,9 @@ class EliasFano:
         high = np.packbits(unary, bitorder="little").view(np.uint64)
         counts = np.bitwise_count(high).astype(np.int64)
         ones = np.concatenate([[0], np.cumsum(counts)])
-        flat = (values[:, None] >> np.arange(bits, dtype=np.uint64) & np.uint64(1)).astype(np.uint8).ravel()
-        flat = np.concatenate([flat, np.zeros(128 - len(flat) % 64, np.uint8)])
+        flat = np.zeros(n * bits + 128 - n * bits % 64, np.uint8)
+        for bit in range(bits):
+            flat[bit : n * bits : bits] = values >> np.uint64(bit) & np.uint64(1)
         low = np.packbits(flat, bitorder="little").view(np.uint64)
         zeros = np.arange(len(ones)) * 64 - ones
         return cls(np.array([n, bits]), low, high, ones.astype(np.uint32), zeros.astype(np.uint32))
@@ -100,66 +92,16 @@ def _level(parents: np.ndarray, words: np.ndarray, nodes: int) -> tuple[EliasFan
 
 
 class NgramTrie:
-    def __init__(self, arrays: dict[str, np.ndarray]):
-        self.arrays = arrays
-        self.levels = [
-            tuple(EliasFano(*(arrays[f"{part}{level}_{f}"] for f in EliasFano.FIELDS)) for part in ("pointers", "words"))
-            for level in (2, 3)
-        ]
-
-    @classmethod
-    def build(cls, singles: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray, triples: np.ndarray, triple_counts: np.ndarray) -> NgramTrie:
-        """From the counts of word numbers and of kept n-grams, given as rows of word numbers.
-
-        Probabilities are interpolated with absolute discounting.  The first two words of a
-        triple, and its last two, must be among the pairs.
-        """
-        kinds, arrays = len(singles), {}
-        order = np.lexsort(pairs.T[::-1])
-        pairs, pair_counts = pairs[order], pair_counts[order]
-        single = singles / max(1, singles[END:].sum())
-        single[START] = 1
-
-        def interpolated(parents, totals, counts, lower):
-            kept = (counts - DISCOUNT) / totals[parents]
-            rest = 1 - np.bincount(parents, kept, len(totals))
-            return kept + rest[parents] * lower, np.clip(rest, 1e-9, 1)
-
-        pair, rest1 = interpolated(pairs[:, 0], np.maximum(singles, 1), pair_counts, single[pairs[:, 1]])
-        keys = pairs[:, 0] * kinds + pairs[:, 1]
-        parents = np.searchsorted(keys, triples[:, 0] * kinds + triples[:, 1])
-        order = np.lexsort((triples[:, 2], parents))
-        triples, triple_counts, parents = triples[order], triple_counts[order], parents[order]
-        lower = pair[np.searchsorted(keys, triples[:, 1] * kinds + triples[:, 2])]
-        triple, rest2 = interpolated(parents, pair_counts, triple_counts, lower)
-        for level, (parent, word, nodes) in {2: (pairs[:, 0], pairs[:, 1], kinds), 3: (parents, triples[:, 2], len(pairs))}.items():
-            for part, coded in zip(("pointers", "words"), _level(parent, word, nodes), strict=True):
-                arrays |= {f"{part}{level}_{f}": getattr(coded, f) for f in EliasFano.FIELDS}
-        for name, values in {"single": single, "pair": pair, "triple": triple, "rest1": rest1, "rest2": rest2}.items():
-            arrays[name] = np.minimum(np.round(-np.log10(np.maximum(values, 1e-15)) / LOG_STEP), 65535).astype(np.uint16)
-        return cls(arrays)
-
-    def to_bytes(self) -> bytes:
-        file = io.BytesIO()
-        for array in self.arrays.values():
-            file.write(b"\0" * (-file.tell() % 8) + np.ascontiguousarray(array).tobytes())
-        layout = [(name, a.dtype.str, len(a)) for name, a in self.arrays.items()]
-        return json.dumps(layout).encode().ljust(8192) + file.getvalue()
-
-    @classmethod
-    def mapped(cls, data: bytes) -> NgramTrie:
-        """The trie over a memory map of an unnamed file, which the system may page out."""
-        with tempfile.TemporaryFile() as file:
-            file.write(data)
-            file.flush()
-            memory = np.memmap(file, np.uint8, "r")
-        arrays, at = {}, 8192
-        for name, kind, count in json.loads(data[:8192]):
-            at += -at % 8
-            size = np.dtype(kind).itemsize * count
-            arrays[name] = memory[at : at + size].view(kind)
-            at += size
-        return cls(arrays)
+    def __init__(self, kinds: int, triples: np.ndarray, counts: np.ndarray):
+        """From three rows of word numbers below kinds and the count of each triple, which may repeat."""
+        first, second, third = triples
+        pairs, self.own_pairs = np.unique(first * kinds + second, return_inverse=True)
+        nodes, self.own_triples = np.unique(self.own_pairs * kinds + third, return_inverse=True)
+        self.first = pairs // kinds
+        self.pair_counts = np.bincount(self.own_pairs, counts, len(pairs)).astype(np.int64)
+        self.triple_counts = np.bincount(self.own_triples, counts, len(nodes)).astype(np.int64)
+        self.followers = np.bincount(nodes // kinds, minlength=len(pairs))
+        self.levels = [_level(self.first, pairs % kinds, kinds), _level(nodes // kinds, nodes % kinds, len(pairs))]
 
     def _child(self, level: int, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The node of each word below its parent node of the level before; -1 if there is none."""
@@ -179,23 +121,19 @@ class NgramTrie:
         found[asked[hit]] = at[hit]
         return found
 
-    def log10(self, words: np.ndarray) -> np.ndarray:
-        """Log10 probability of each word number after the two before it; 0 for START, which opens each text."""
-        single, pair, triple, rest1, rest2 = (self.arrays[k] for k in ("single", "pair", "triple", "rest1", "rest2"))
-        before = np.concatenate([[-1], words[:-1]])
-        before[words == START] = -1
-        keys = before * (1 << 31) + words
-        distinct, back = np.unique(keys, return_inverse=True)
-        pairs = self._child(2, distinct >> 31, distinct & ((1 << 31) - 1))[back]
-        contexts = np.concatenate([[-1], pairs[:-1]])
-        contexts[words == START] = -1
-        triples = self._child(3, contexts, words)
-        cost = np.where(
-            pairs >= 0, pair[np.maximum(pairs, 0)] if len(pair) else 0, single[words].astype(np.int64) + rest1[np.maximum(before, 0)]
-        ).astype(np.int64)
-        known = contexts >= 0
-        cost[known] += rest2[contexts[known]]
-        found = triples >= 0
-        cost[found] = triple[triples[found]]
-        cost[words == START] = 0
-        return cost * -LOG_STEP
+    def _values(self, pairs: np.ndarray, triples: np.ndarray) -> np.ndarray:
+        found = np.zeros((3, len(pairs)), np.int64)
+        known, whole = pairs >= 0, triples >= 0
+        found[0, whole] = self.triple_counts[triples[whole]]
+        found[1, known] = self.pair_counts[pairs[known]]
+        found[2, known] = self.followers[pairs[known]]
+        return found
+
+    def own_counts(self) -> np.ndarray:
+        """counts() of the triples that the trie was made from."""
+        return self._values(self.own_pairs, self.own_triples)
+
+    def counts(self, triples: np.ndarray) -> np.ndarray:
+        """Three rows: the count of each triple, that of its first two words, and how many words follow these."""
+        pairs = self._child(2, triples[0], triples[1])
+        return self._values(pairs, self._child(3, pairs, triples[2]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import tempfile
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -139,6 +140,31 @@ def test_language_model(docs):
     assert found[7]["score"] == pytest.approx(found[8]["score"]) and all(r["score"] < 0 for r in found.values())
 
 
+def test_language_model_keeps_rare_words_and_ngrams(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_BYTES", 20_000, raising=False)
+    found = {r["doc_id"]: r for r in language_model.score_documents(docs, location()).collect()}
+    texts = {k: ["<", *re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda x: x[0].lower(), t or "")), ">"] for k, t in TEXTS.items()}
+    learned = [texts[k] for k, r in found.items() if not r["held_out"]]
+    grams = {n: Counter(tuple(t[i : i + n]) for t in learned for i in range(len(t) - n + 1)) for n in (1, 2, 3)}
+    contexts = {n: Counter() for n in (2, 3)}
+    followers = {n: Counter(gram[:-1] for gram in grams[n]) for n in (2, 3)}
+    for n in (2, 3):
+        for gram, count in grams[n].items():
+            contexts[n][gram[:-1]] += count
+    tokens = sum(len(t) - 1 for t in learned)
+
+    def probability(gram):
+        if len(gram) == 1:
+            return (grams[1][gram] + 0.1) / (tokens + 0.1 * len(grams[1]))
+        lower, context = probability(gram[1:]), contexts[len(gram)][gram[:-1]]
+        return (max(grams[len(gram)][gram] - 0.5, 0) + 0.5 * followers[len(gram)][gram[:-1]] * lower) / context if context else lower
+
+    for k, text in texts.items():
+        expected = sum(np.log10(probability(tuple(text[max(0, i - 2) : i + 1]))) for i in range(1, len(text)))
+        assert found[k]["score"] == pytest.approx(expected, rel=1e-6), k
+        assert found[k]["train_tokens"] == tokens
+
+
 def test_fingerprints_estimate_jaccard(docs):
     prints = {r["doc_id"]: r["samples"] for r in weighted_fingerprints.fingerprints(docs, ("doc_id",), 256).collect()}
     assert prints[7] == prints[8] and prints[0] == prints[1] == [] and len(prints[6]) == 256
