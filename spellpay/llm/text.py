@@ -36,13 +36,10 @@ SPACED = byte_classes(b" \t\n\v\f\r")
 ALPHANUMERIC = byte_classes(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
-def _byte_codes() -> np.ndarray:
-    codes = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
-    codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
-    return codes
-
-
-_CODES = _byte_codes()
+#: What each byte adds to a hash: with and without regard to A-Z case.
+EXACT_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
+_CODES = EXACT_CODES.copy()
+_CODES[ord("A") : ord("Z") + 1] = _CODES[ord("a") : ord("z") + 1]
 
 
 @lru_cache(maxsize=1)
@@ -94,24 +91,34 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
         first = last
 
 
-def hash_words(texts: pa.Array, classes: np.ndarray = SPACED) -> Words:
-    """Hash the words of one slice of texts."""
-    data, bounds = utf8(texts)
-    n = len(data)
-    if not n:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64))
-    powers, inverse = _slice_powers() if n <= SLICE_BYTES else (_powers(_BASE, n), _powers(_INVERSE, n))
+def word_spans(data: np.ndarray, bounds: np.ndarray, classes: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
+    """First and end byte of each word of texts that lie end to end."""
     kind = classes[data]
-    cut = np.ones(n + 1, bool)
+    cut = np.ones(len(data) + 1, bool)
     cut[1:-1] = kind[1:] != kind[:-1]
     cut[bounds] = True
     edges = np.flatnonzero(cut)
     starts, ends = edges[:-1], edges[1:]
     real = kind[starts] > 0
-    starts, ends = starts[real], ends[real]
+    return starts[real], ends[real]
+
+
+def hash_spans(data: np.ndarray, *spans: tuple[np.ndarray, np.ndarray], codes: np.ndarray = _CODES) -> list[np.ndarray]:
+    """Hashes of each list of byte spans (starts, ends)."""
+    n = len(data)
+    powers, inverse = _slice_powers() if n <= SLICE_BYTES else (_powers(_BASE, n), _powers(_INVERSE, n))
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_CODES[data] * powers[:n], out=sums[1:])
-    return Words(mix((sums[ends] - sums[starts]) * inverse[starts]), np.searchsorted(starts, bounds))
+    np.cumsum(codes[data] * powers[:n], out=sums[1:])
+    return [mix((sums[ends] - sums[starts]) * inverse[starts]) for starts, ends in spans]
+
+
+def hash_words(texts: pa.Array, classes: np.ndarray = SPACED) -> Words:
+    """Hash the words of one slice of texts."""
+    data, bounds = utf8(texts)
+    if not len(data):
+        return Words(np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64))
+    spans = word_spans(data, bounds, classes)
+    return Words(hash_spans(data, spans)[0], np.searchsorted(spans[0], bounds))
 
 
 def batches(texts: pa.Array, classes: np.ndarray = SPACED) -> Iterator[tuple[int, int, Words]]:
