@@ -25,10 +25,6 @@ LEAST_WORDS = 50
 MOST_REPEATED = 50
 #: Labelled documents that the trees are fitted to, about.
 SAMPLE = 12_000
-#: Of the documents labelled good, about this share may score below the bound that drops a document.
-GOOD_LOST = 0.002
-#: The bound is never above this score.
-HIGHEST_BOUND = 0.5
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: What the trees see, and whether it may only raise (1) or lower (-1) the score.
@@ -54,8 +50,8 @@ def _counted(parts: Iterator[pa.RecordBatch], text: int) -> Iterator[tuple[pa.Re
             yield rows, count_texts(rows.column(text), SYMBOLS)
 
 
-def train(docs: DataFrame, labels: DataFrame) -> tuple[Trees, float] | None:
-    """(trees, least score of a kept document) from docs (doc_id, text) and labels (doc_id, quality).
+def train(docs: DataFrame, labels: DataFrame) -> Trees | None:
+    """Trees that score quality, from docs (doc_id, text) and labels (doc_id, quality).
 
     About SAMPLE labelled documents are used; without rows of both labels there is nothing to learn.
     """
@@ -74,29 +70,23 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[Trees, float] | None:
     )
     if rows["quality"].nunique() < 2:
         return None
-    inputs, quality = np.stack(rows["inputs"]), rows["quality"].to_numpy()
-    signs, apart = np.array(list(INPUTS.values())), np.arange(len(rows)) % 4 == 0
-    # The bound comes from documents that its trees have not seen.
-    good = apart & (quality == 1)
-    trial = fit_trees(inputs[~apart], quality[~apart], signs)
-    bound = np.quantile(trial.scores(inputs[good]), GOOD_LOST, method="lower") if good.any() else 0.0
-    return fit_trees(inputs, quality, signs), float(min(bound, HIGHEST_BOUND))
+    return fit_trees(np.stack(rows["inputs"]), rows["quality"].to_numpy(), np.array(list(INPUTS.values())))
 
 
-def apply_rules(docs: DataFrame, model: tuple[Trees, float] | None) -> DataFrame:
+def apply_rules(docs: DataFrame, trees: Trees | None) -> DataFrame:
     """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, score, kept) for each row of docs.
 
     docs needs ``doc_id`` and ``text``.  Counts are of words, characters in words, symbols, lines that
     repeat an earlier one, and words in windows of three that occur more than once.  base_failed tells that a fixed
-    rule drops the document; kept is false then, else the trees decide by their score.  A null or empty text has
-    no words and fails.  Without a model only the fixed rules count, and every score is a half.
+    rule drops the document; kept is false then, else the trees' score must be a half or more.  A null or empty text has
+    no words and fails.  Without trees only the fixed rules count, and every score is a half.
     """
 
     def check(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, n in _counted(parts, 1):
             failed = (n["n_words"] < LEAST_WORDS) | (100 * n["n_repeat_words"] > MOST_REPEATED * n["n_words"])
-            scores = model[0].scores(_inputs(n)) if model else np.full(len(failed), 0.5)
-            kept = ~failed & (scores >= (model[1] if model else 0))
+            scores = trees.scores(_inputs(n)) if trees else np.full(len(failed), 0.5)
+            kept = ~failed & (scores >= 0.5)
             columns = [rows.column(0), *(pa.array(n[c], pa.int64()) for c in COUNTS), *map(pa.array, (failed, scores, kept))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", *COUNTS, "base_failed", "score", "kept"])
 
