@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 
 from spellpay.llm.ngram_trie import NgramTrie
 from spellpay.llm.storage import documents, fold, run_location, written
-from spellpay.llm.text import batches, mix
+from spellpay.llm.text import batches, mix, number_distinct
 
 #: Bytes of text in a block of documents, and for each shard of the model.
 BLOCK_BYTES, SHARD_BYTES = 14 << 20, 12 << 20
+#: Tokens whose probabilities are worked out at a time, or one longer text.
+PIECE_TOKENS = 1 << 18
 #: Added to each count in the unigram baseline.
 ADDED = 0.1
 DISCOUNT = 0.5
@@ -103,12 +105,26 @@ class Block(NamedTuple):
         """
         tokens = self.tokens()
         hashes = self.words[self.flat]
-        after = np.append(hashes[1:], np.uint64(AFTER_HASH))
-        after[self.starts - 1] = AFTER_HASH
-        contexts = mix(hashes[tokens - 1] * np.uint64(0x9E3779B97F4A7C15) + hashes[tokens])
-        _, first, numbers = np.unique(mix(contexts + after[tokens] * np.uint64(0xD6E8FEB86659FD93)), return_index=True, return_inverse=True)
+        contexts = self._contexts(hashes, tokens)
+        hashes = np.append(hashes[1:], np.uint64(AFTER_HASH))
+        hashes[self.starts - 1] = AFTER_HASH
+        hashes = hashes[tokens]
+        hashes *= np.uint64(0xD6E8FEB86659FD93)
+        hashes += contexts
+        del contexts
+        first, numbers = number_distinct(mix(hashes))
         at = tokens[first]
-        return at, numbers, *_by_shard(contexts[first], shards, self.flat[at - 1])
+        del hashes, tokens
+        contexts = self._contexts(self.words[self.flat], at)
+        return at, numbers, *_by_shard(contexts, shards, self.flat[at - 1])
+
+    @staticmethod
+    def _contexts(hashes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """A hash of the two words up to each token."""
+        pairs = hashes[tokens - 1]
+        pairs *= np.uint64(0x9E3779B97F4A7C15)
+        pairs += hashes[tokens]
+        return mix(pairs)
 
     def tokens(self) -> np.ndarray:
         """Places of all words and ends."""
@@ -120,7 +136,10 @@ class Block(NamedTuple):
 def _by_shard(hashes: np.ndarray, shards: int, within: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The order by shard, and by the numbers within it, and the bounds of the shards."""
     shard = (mix(hashes) % np.uint64(shards)).astype(np.int64)
-    return np.argsort((shard << 32) + within, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(shard, minlength=shards))])
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(shard, minlength=shards))])
+    shard <<= 32
+    shard += within
+    return np.argsort(shard, kind="stable"), bounds
 
 
 def _blocks(parts: Iterator[pa.RecordBatch]) -> Iterator[Block]:
@@ -132,21 +151,24 @@ def _blocks(parts: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             held.append((words, rows.column(0), rows.column(2)))
             size += rows.column(1).nbytes
             if size >= BLOCK_BYTES:
+                size = 0
                 yield _block(held)
-                held, size = [], 0
     if held:
         yield _block(held)
 
 
 def _block(held: list) -> Block:
+    """The block of these texts, which leave the list: they take as much memory as the block."""
     lengths = np.concatenate([np.diff(words.bounds) for words, _, _ in held]) + 2
     starts = np.cumsum(lengths) - lengths
     flat = np.zeros(lengths.sum(), np.uint64)
     flat[starts] = flat[starts + lengths - 1] = EDGE_HASH
     flat[flat == 0] = np.concatenate([words.hashes for words, _, _ in held]) >> np.uint64(64 - HASH_BITS)
     ids, training = (pa.concat_arrays([x[k] for x in held]) for k in (1, 2))
+    held.clear()
+    first, numbers = number_distinct(flat)
     return Block(
-        *np.unique(flat, return_inverse=True), starts, ids.fill_null(0).to_numpy(zero_copy_only=False),
+        flat[first], numbers, starts, ids.fill_null(0).to_numpy(zero_copy_only=False),
         ids.is_valid().to_numpy(zero_copy_only=False), training.to_numpy(zero_copy_only=False),
     )
 
@@ -192,18 +214,23 @@ def _count_triples(messages: pa.Table, shards: int) -> pa.Table:
     """A shard's answers to the blocks, and its sums for each first word to the shards by word."""
     shard, senders = messages["to"][0].as_py(), messages["sender"].to_pylist()
     words, first, others, counts = zip(*(_unpack(x.as_py()) for x in messages["data"]), strict=True)
-    distinct, numbers = np.unique(np.concatenate([_sums(x) for x in words]), return_inverse=True)
-    offsets = np.cumsum([0, *map(len, words)])
+    sent = np.concatenate([_sums(x) for x in words])
+    places, numbers = number_distinct(sent)
+    distinct, offsets = sent[places], np.cumsum([0, *map(len, words)])
     triples = np.concatenate(
         [numbers[offset + np.vstack([_sums(a), b]).astype(np.int64)] for offset, a, b in zip(offsets, first, others, strict=False)], 1
     )
+    del words, first, others
     bounds, counts = np.cumsum([0, *map(len, counts)]), np.concatenate(counts).astype(np.int64)
     learned = counts > 0
     trie = NgramTrie(len(distinct), triples[:, learned], counts[learned])
-    found = np.zeros((3, len(counts)), np.int64)
-    found[:, learned] = trie.own_counts()
-    found[:, ~learned] = trie.counts(triples[:, ~learned])
-    rows = [(to, shard, COUNTS, _pack(*found[:, a:b])) for to, a, b in zip(senders, bounds, bounds[1:], strict=False)]
+    pair_nodes, nodes = np.empty((2, len(counts)), np.int32)
+    pair_nodes[learned], nodes[learned] = trie.own_pairs, trie.own_triples
+    pair_nodes[~learned], nodes[~learned] = trie.find(triples[:, ~learned])
+    del triples, counts, learned
+    rows = [
+        (to, shard, COUNTS, _pack(*trie.values(pair_nodes[a:b], nodes[a:b]))) for to, a, b in zip(senders, bounds, bounds[1:], strict=False)
+    ]
     totals = np.bincount(trie.first, trie.pair_counts, len(distinct)).astype(np.int64)
     followers = np.bincount(trie.first, minlength=len(distinct))
     order, bounds = _by_shard(distinct, shards)
@@ -248,7 +275,7 @@ def _score(messages: pa.Table, shards: int, tokens: int, distinct: int) -> pa.Ta
     if not texts:
         raise ValueError("docs gave other rows, or another order, when read again")
     words, flat, starts, ids, has_id, training = _unpack(texts[0])
-    words, flat, starts = _sums(words), flat.astype(np.int64), _sums(starts).astype(np.int64)
+    words, starts = _sums(words), _sums(starts).astype(np.int64)
     block = Block(words, flat, starts, ids.astype(np.uint64).view(np.int64), has_id > 0, training > 0)
 
     def gathered(kind: int, order: np.ndarray, bounds: np.ndarray, columns: int) -> np.ndarray:
@@ -256,25 +283,36 @@ def _score(messages: pa.Table, shards: int, tokens: int, distinct: int) -> pa.Ta
         for shard in np.flatnonzero(np.diff(bounds)).tolist():
             if (kind, shard) not in answers:
                 raise ValueError("docs gave other rows, or another order, when read again")
-            found[:, order[bounds[shard] : bounds[shard + 1]]] = _unpack(answers[kind, shard])
+            found[:, order[bounds[shard] : bounds[shard + 1]]] = _unpack(answers.pop((kind, shard)))
         return found
 
     _, numbers, order, bounds = block.triples(shards)
-    triple, pair, pair_followers = gathered(COUNTS, order, bounds, 3)[:, numbers]
+    triples = gathered(COUNTS, order, bounds, 3)
+    del order
     total, followers = gathered(WORDS, *block.word_shards(shards), 2)
-    at = block.tokens()
-    word, before = block.flat[at], block.flat[at - 1]
-    single = (total[word] + ADDED) / (tokens + ADDED * (distinct + 1))
 
     def interpolated(count, context, following, lower):
         return np.where(context > 0, (np.maximum(count - DISCOUNT, 0) + DISCOUNT * following * lower) / np.maximum(context, 1), lower)
 
-    value = interpolated(pair, total[before], followers[before], single)
-    # The triple that ends with a token is that of the token before it; a text's first word has none.
-    later = np.flatnonzero(np.diff(at) == 1) + 1
-    value[later] = interpolated(triple[later - 1], pair[later - 1], pair_followers[later - 1], value[later])
-    first = block.starts - np.arange(len(block.starts))
-    sums = [np.add.reduceat(x, first) for x in (np.ones(len(at), np.int64), (total[word] > 0).astype(np.int64), np.log10(single), np.log10(value))]
+    def sums(first: int, last: int) -> list[np.ndarray]:
+        """Tokens, known ones and both scores of each text from first to last."""
+        edges = np.append(block.starts, len(flat))[first : last + 1]
+        at = np.arange(edges[0], edges[-1])
+        at = np.delete(at, edges[:-1] - edges[0])
+        word, before = flat[at], flat[at - 1]
+        triple, pair, pair_followers = triples[:, numbers[edges[0] - first : edges[-1] - last]]
+        single = (total[word] + ADDED) / (tokens + ADDED * (distinct + 1))
+        value = interpolated(pair, total[before], followers[before], single)
+        # The triple that ends with a token is that of the token before it; a text's first word has none.
+        later = np.flatnonzero(np.diff(at) == 1) + 1
+        value[later] = interpolated(triple[later - 1], pair[later - 1], pair_followers[later - 1], value[later])
+        begin = edges[:-1] - edges[0] - np.arange(last - first)
+        return [np.add.reduceat(x, begin) for x in (np.ones(len(at), np.int64), (total[word] > 0).astype(np.int64), np.log10(single), np.log10(value))]
+
+    # Some texts at a time, so that few numbers per token are held at once.
+    cuts = np.unique(np.searchsorted(block.starts, np.arange(0, len(flat), PIECE_TOKENS)))
+    cuts = np.append(cuts[cuts < len(block.starts)], len(block.starts)).tolist()
+    sums = map(np.concatenate, zip(*(sums(a, b) for a, b in zip(cuts, cuts[1:], strict=False)), strict=True))
     names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
     return pa.concat_tables([pa.table([pa.array(block.ids, mask=~block.has_id), pa.array(~block.training), *map(pa.array, sums)], names=names)] * len(texts))
 

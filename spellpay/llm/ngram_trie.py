@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from spellpay.llm.text import number_distinct
+
 
 class EliasFano:
     """A sequence of whole numbers that never fall: low bits packed, high bits in unary."""
@@ -95,8 +97,13 @@ class NgramTrie:
     def __init__(self, kinds: int, triples: np.ndarray, counts: np.ndarray):
         """From three rows of word numbers below kinds and the count of each triple, which may repeat."""
         first, second, third = triples
-        pairs, self.own_pairs = np.unique(first * kinds + second, return_inverse=True)
-        nodes, self.own_triples = np.unique(self.own_pairs * kinds + third, return_inverse=True)
+        codes = first.astype(np.int64) * kinds + second
+        places, self.own_pairs = number_distinct(codes)
+        pairs = codes[places]
+        codes = self.own_pairs.astype(np.int64) * kinds + third
+        places, self.own_triples = number_distinct(codes)
+        nodes = codes[places]
+        del codes, places
         self.first = pairs // kinds
         self.pair_counts = np.bincount(self.own_pairs, counts, len(pairs)).astype(np.int64)
         self.triple_counts = np.bincount(self.own_triples, counts, len(nodes)).astype(np.int64)
@@ -121,19 +128,16 @@ class NgramTrie:
         found[asked[hit]] = at[hit]
         return found
 
-    def _values(self, pairs: np.ndarray, triples: np.ndarray) -> np.ndarray:
+    def find(self, triples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes of the first two words and of each whole triple; -1 where there is none."""
+        pairs = self._child(2, triples[0], triples[1])
+        return pairs, self._child(3, pairs, triples[2])
+
+    def values(self, pairs: np.ndarray, triples: np.ndarray) -> np.ndarray:
+        """For such nodes three rows: the count of the triple, that of its first two words, and how many words follow these."""
         found = np.zeros((3, len(pairs)), np.int64)
         known, whole = pairs >= 0, triples >= 0
         found[0, whole] = self.triple_counts[triples[whole]]
         found[1, known] = self.pair_counts[pairs[known]]
         found[2, known] = self.followers[pairs[known]]
         return found
-
-    def own_counts(self) -> np.ndarray:
-        """counts() of the triples that the trie was made from."""
-        return self._values(self.own_pairs, self.own_triples)
-
-    def counts(self, triples: np.ndarray) -> np.ndarray:
-        """Three rows: the count of each triple, that of its first two words, and how many words follow these."""
-        pairs = self._child(2, triples[0], triples[1])
-        return self._values(pairs, self._child(3, pairs, triples[2]))

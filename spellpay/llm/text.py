@@ -55,9 +55,23 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
+    x = x ^ (x >> np.uint64(32))
+    for _ in range(2):  # in place, as the arrays may be large
+        x *= np.uint64(0xD6E8FEB86659FD93)
+        x ^= x >> np.uint64(32)
+    return x
+
+
+def number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(place of each distinct value, in ascending order; number of the distinct value at each place), in few bytes."""
+    order = np.argsort(values, kind="stable")
+    values = values[order]
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    del values
+    numbers = np.empty(len(order), np.int32)
+    numbers[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    return order[new], numbers
 
 
 class Words(NamedTuple):
