@@ -26,8 +26,10 @@ from spellpay.llm.text import ALPHANUMERIC, batches
 WINDOW_WORDS = 13
 #: An index is built when this many words are to be indexed, or at the end of a task's rows.
 SHARD_WORDS = 1 << 20
-#: Benchmark text sent to the tasks at a time; a larger benchmark is searched in several passes.
-PHRASE_BYTES = 32 << 20
+#: Benchmark text whose phrases are sent to the tasks together; those of a larger benchmark are searched one part after another.
+PHRASE_BYTES = 4 << 20
+#: An index is also built when this many bytes of text wait for the next part's search.
+WAITING_BYTES = 16 << 20
 SPANS = "array<struct<first:long,end:long>>"
 
 
@@ -73,9 +75,10 @@ class Shard:
         self.clear()
 
     def clear(self) -> None:
-        self.ids, self.counts, self.symbols, self.places, self.words, self.held = [], [], [], [], 0, 0
+        self.rows, self.counts, self.symbols, self.places, self.words, self.held = [], [], [], [], 0, 0
 
-    def add(self, ids: pa.Array, hashes: np.ndarray, bounds: np.ndarray) -> None:
+    def add(self, rows: pa.RecordBatch, hashes: np.ndarray, bounds: np.ndarray) -> None:
+        """Add documents by the hashes of their words; rows are given back with the report."""
         vocabulary = self.sought.vocabulary
         maybe = np.flatnonzero(self.seen[(hashes & np.uint64(len(self.seen) - 1)).astype(np.int64)])
         numbers = np.searchsorted(vocabulary, hashes[maybe])
@@ -90,12 +93,12 @@ class Shard:
             self.symbols.append(np.insert(numbers[long], np.flatnonzero(new[long]), 1))
             self.places.append(np.insert(places[long], np.flatnonzero(new[long]), -1) + self.words)
             self.held += len(self.symbols[-1])
-        self.ids.append(ids)
+        self.rows.append(rows)
         self.counts.append(np.diff(bounds))
         self.words += len(hashes)
 
     def report(self) -> pa.RecordBatch:
-        """(doc_id, n_words, spans, items) of the gathered documents, which are then forgotten."""
+        """The gathered rows with their n_words, spans and items; they are then forgotten."""
         counts = np.concatenate(self.counts)
         ends = np.cumsum(counts)
         edges = np.zeros(self.words + 1, np.int64)
@@ -123,31 +126,41 @@ class Shard:
                 if stop > a:
                     spans[document].append({"first": a - start, "end": stop - start})
                 a, document = stop, document + 1
+        rows = pa.Table.from_batches(self.rows).combine_chunks()
         batch = pa.RecordBatch.from_arrays(
             [
-                pa.concat_arrays(self.ids),
+                *(c.chunk(0) for c in rows.columns),
                 pa.array(counts, pa.int64()),
                 pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))),
                 pa.array([sorted(x) for x in items], pa.list_(pa.string())),
             ],
-            ["doc_id", "n_words", "spans", "items"],
+            [*rows.column_names, "n_words", "spans", "items"],
         )
         self.clear()
         return batch
 
 
-def _search(docs: DataFrame, sought: Phrases) -> DataFrame:
-    def shards(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = Shard(sought)
-        for part in parts:
-            for first, last, words in batches(part.column(1), ALPHANUMERIC):
-                shard.add(part.column(0).slice(first, last - first), words.hashes, words.bounds)
-                if shard.held >= SHARD_WORDS or shard.words >= 16 * SHARD_WORDS:
-                    yield shard.report()
-        if shard.ids:
-            yield shard.report()
+def _search(docs: DataFrame, sought: Phrases, part: int, last: bool) -> DataFrame:
+    """docs (doc_id, text and what earlier parts found) with n_words and this part's spans and items; the last part drops the text."""
+    kept = [c for c in docs.columns if c != "n_words" and not (last and c == "text")]
+    text = docs.columns.index("text")
 
-    return docs.mapInArrow(shards, f"doc_id long, n_words long, spans {SPANS}, items array<string>")
+    def shards(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, waiting = Shard(sought), 0
+        for rows in parts:
+            for first, end, words in batches(rows.column(text), ALPHANUMERIC):
+                own = rows.slice(first, end - first)
+                waiting += 0 if last else own.column(text).nbytes
+                shard.add(own.select(kept), words.hashes, words.bounds)
+                if shard.held >= SHARD_WORDS or shard.words >= 16 * SHARD_WORDS or waiting >= WAITING_BYTES:
+                    yield shard.report().rename_columns(names)
+                    waiting = 0
+        if shard.rows:
+            yield shard.report().rename_columns(names)
+
+    names = [*kept, "n_words", f"spans_{part}", f"items_{part}"]
+    types = dict(docs.dtypes) | {"n_words": "long", f"spans_{part}": SPANS, f"items_{part}": "array<string>"}
+    return docs.mapInArrow(shards, ", ".join(f"{n} {types[n]}" for n in names))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -163,17 +176,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = -(-size // PHRASE_BYTES) or 1
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-    found = [_search(docs, phrases(items.where(part == k).toArrow())) for k in range(passes)]
-    result = found[0]
-    if passes > 1:
-        for more in found[1:]:
-            result = result.unionByName(more)
-        result = result.groupBy("doc_id", "n_words").agg(
-            F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+    parts = -(-size // PHRASE_BYTES) or 1
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    found = docs
+    for k in range(parts):
+        found = _search(found, phrases(items.where(part == k).toArrow()), k, k == parts - 1)
+    spans, names = ([f"{c}_{k}" for k in range(parts)] for c in ("spans", "items"))
+    if parts > 1:
+        result = found.select(
+            "doc_id", "n_words", F.array_sort(F.concat(*spans)).alias("spans"), F.array_sort(F.array_distinct(F.concat(*names))).alias("items")
         )
+    else:
+        result = found.select("doc_id", "n_words", F.col(spans[0]).alias("spans"), F.col(names[0]).alias("items"))
     hit = F.expr(
         "aggregate(spans, named_struct('end', 0L, 'n', 0L), (a, s) -> named_struct('end', greatest(a.end, s.end),"
         " 'n', a.n + greatest(0L, s.end - greatest(a.end, s.first))), a -> a.n)"

@@ -29,7 +29,9 @@ from spellpay.llm.storage import documents, fold, run_location, written
 from spellpay.llm.text import batches, mix, number_distinct
 
 #: Bytes of text in a block of documents, and for each shard of the model.
-BLOCK_BYTES, SHARD_BYTES = 14 << 20, 12 << 20
+BLOCK_BYTES, SHARD_BYTES = 13 << 20, 9 << 20
+#: Bytes of messages that a task passes on at a time.
+SENT_TOGETHER = 1 << 20
 #: Tokens whose probabilities are worked out at a time, or one longer text.
 PIECE_TOKENS = 1 << 18
 #: Added to each count in the unigram baseline.
@@ -105,7 +107,7 @@ class Block(NamedTuple):
         """
         tokens = self.tokens()
         hashes = self.words[self.flat]
-        contexts = self._contexts(hashes, tokens)
+        contexts = self._contexts(hashes[tokens - 1], hashes[tokens])
         hashes = np.append(hashes[1:], np.uint64(AFTER_HASH))
         hashes[self.starts - 1] = AFTER_HASH
         hashes = hashes[tokens]
@@ -115,16 +117,15 @@ class Block(NamedTuple):
         first, numbers = number_distinct(mix(hashes))
         at = tokens[first]
         del hashes, tokens
-        contexts = self._contexts(self.words[self.flat], at)
+        contexts = self._contexts(self.words[self.flat[at - 1]], self.words[self.flat[at]])
         return at, numbers, *_by_shard(contexts, shards, self.flat[at - 1])
 
     @staticmethod
-    def _contexts(hashes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """A hash of the two words up to each token."""
-        pairs = hashes[tokens - 1]
-        pairs *= np.uint64(0x9E3779B97F4A7C15)
-        pairs += hashes[tokens]
-        return mix(pairs)
+    def _contexts(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """A hash of each word and the one before it, whose array is used up."""
+        before *= np.uint64(0x9E3779B97F4A7C15)
+        before += words
+        return mix(before)
 
     def tokens(self) -> np.ndarray:
         """Places of all words and ends."""
@@ -176,23 +177,34 @@ def _block(held: list) -> Block:
 def _send_triples(parts: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """Each block's distinct triples to the shards of their first two words."""
     for block in _blocks(parts):
-        key, (at, numbers, order, bounds) = block.key(), block.triples(shards)
-        lengths = np.diff(block.starts, append=len(block.flat)) - 1
-        counts = np.bincount(numbers, np.repeat(block.training, lengths), len(at)).astype(np.int64)[order]
-        at = at[order]
-        after = np.append(block.flat[1:], 0)
-        after[block.starts - 1] = len(block.words)
-        words, local = np.append(block.words, np.uint64(AFTER_HASH)), np.zeros(len(block.words) + 1, np.int64)
-        triples = np.stack([block.flat[at - 1], block.flat[at], after[at]])
-        rows = []
-        for shard in np.flatnonzero(np.diff(bounds)).tolist():
-            own = slice(bounds[shard], bounds[shard + 1])
-            seen = np.zeros(len(words), bool)
-            seen[triples[:, own]] = True
-            used = np.flatnonzero(seen)
-            local[used] = np.arange(len(used))
-            rows.append((shard, key, TRIPLES, _pack(_steps(words[used]), _steps(local[triples[0, own]]), local[triples[1:, own]], counts[own])))
-        yield _messages(rows)
+        yield from _triple_messages(block, shards)
+
+
+def _triple_messages(block: Block, shards: int) -> Iterator[pa.RecordBatch]:
+    key, (at, numbers, order, bounds) = block.key(), block.triples(shards)
+    lengths = np.diff(block.starts, append=len(block.flat)) - 1
+    counts = np.bincount(numbers, np.repeat(block.training, lengths), len(at)).astype(np.int32)[order]
+    del numbers
+    at = at[order]
+    del order
+    after = np.append(block.flat[1:], np.int32(0))
+    after[block.starts - 1] = len(block.words)
+    words, local = np.append(block.words, np.uint64(AFTER_HASH)), np.zeros(len(block.words) + 1, np.int64)
+    triples = np.stack([block.flat[at - 1], block.flat[at], after[at]])
+    del at, after
+    rows, size = [], 0
+    for shard in np.flatnonzero(np.diff(bounds)).tolist():
+        own = slice(bounds[shard], bounds[shard + 1])
+        seen = np.zeros(len(words), bool)
+        seen[triples[:, own]] = True
+        used = np.flatnonzero(seen)
+        local[used] = np.arange(len(used))
+        rows.append((shard, key, TRIPLES, _pack(_steps(words[used]), _steps(local[triples[0, own]]), local[triples[1:, own]], counts[own])))
+        size += len(rows[-1][-1])
+        if size >= SENT_TOGETHER:
+            yield _messages(rows)
+            rows, size = [], 0
+    yield _messages(rows)
 
 
 def _send_texts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

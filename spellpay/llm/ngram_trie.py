@@ -31,6 +31,7 @@ class EliasFano:
         at = (values >> np.uint64(bits)).astype(np.int64) + np.arange(n)
         unary = np.zeros((n + (top >> bits) + 2 + 63) // 64 * 64, np.uint8)
         unary[at] = 1
+        del at
         high = np.packbits(unary, bitorder="little").view(np.uint64)
         counts = np.bitwise_count(high).astype(np.int64)
         ones = np.concatenate([[0], np.cumsum(counts)])

@@ -168,6 +168,20 @@ def score_quality(docs: DataFrame, vectors: np.ndarray, network: Network | None)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def keep_good(docs: DataFrame, vectors: np.ndarray, network: Network | None) -> DataFrame:
+    """The rows of docs, with all their columns, whose text scores a half or more; without a network all rows."""
+    if network is None:
+        return docs
+    text = docs.columns.index("text")
+
+    def good(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for first, last, words in batches(part.column(text), MARKED):
+                yield part.slice(first, last - first).filter(pa.array(network.scores(pooled(words, vectors)) >= 0.5))
+
+    return docs.mapInArrow(good, docs.schema)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents of a data folder, learning from the labels of two thirds of them."""
     docs = documents(spark, data_dir)
