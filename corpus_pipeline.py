@@ -13,30 +13,49 @@ from spellpay.llm import contamination, near_duplicates, quality_classifier, sou
 from spellpay.llm.storage import documents, run_location, written
 
 
+def with_keys(docs: DataFrame, location: str) -> DataFrame:
+    """(doc_id, row) for each row of docs: a number of its own, and all its columns.
+
+    That is its doc_id, unless an id is missing or repeated; then every row gets a new number.
+    """
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    odd = docs.groupBy("doc_id").count().where(F.col("doc_id").isNull() | (F.col("count") > 1))
+    if odd.isEmpty():
+        return docs.select("doc_id", row)
+    # Written, so that the numbers stay the same whenever they are read.
+    return written(docs.select(F.monotonically_increasing_id().alias("doc_id"), row), f"{location}/keyed")
+
+
+def texts(rows: DataFrame) -> DataFrame:
+    return rows.select("doc_id", "row.text", "row.source")
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that a classifier, trained on the folder's labels, finds of low quality."""
-    vectors, network = quality_classifier.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    rejected = quality_classifier.score_quality(docs, vectors, network).where("predicted = 0").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return quality_classifier.keep_good(docs, *quality_classifier.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once."""
-    groups = near_duplicates.near_duplicates(docs, run_location(spark, "near_duplicates"))
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one document of each group of near duplicates, that with the smallest id where all ids differ."""
+    location = run_location(spark, "near_duplicates")
+    rows = with_keys(docs, location)
+    groups = near_duplicates.near_duplicates(texts(rows), location)
+    return rows.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
-    found = contamination.find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = with_keys(docs, run_location(spark, "contamination"))
+    found = contamination.find_contamination(texts(rows), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return rows.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each document as often as its source's target weight asks for, which may be never."""
-    mixed = source_mixture.mix_sources(docs, run_location(spark, "source_mixture")).where("copies > 0")
-    times = mixed.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return docs.join(times, "doc_id").select(docs.columns)
+    location = run_location(spark, "source_mixture")
+    rows = with_keys(docs, location)
+    mixed = source_mixture.mix_sources(texts(rows), location).where("copies > 0").select("doc_id", "copies")
+    return rows.join(mixed, "doc_id").select(F.explode(F.array_repeat("row", F.col("copies").cast("int"))).alias("row")).select("row.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
