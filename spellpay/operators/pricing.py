@@ -54,9 +54,12 @@ def match_rates(
     by_period: bool = True,
     rate_rows_bound: int | None = None,
     max_broadcast_rows: int | None = None,
+    how: str = "inner",
 ) -> DataFrame:
     """Spell rows joined to their matching rate rows (spell columns + rate columns).
 
+    With ``how="left"`` spell rows without a match are kept once, with null rate columns.
+
     With ``by_period=False`` a spell matches every rate row of its code,
     whatever the dates (used to reprice the same activity under each year).
     """
@@ -67,7 +70,7 @@ def match_rates(
     condition = spells["HRGcode"] == r["_rate_code"]
     if by_period:
         condition = condition & (r["dt_effect"] <= spells["spelend"]) & (spells["spelend"] < r["dt_expire"])
-    return spells.join(r, condition, "inner").drop("_rate_code")
+    return spells.join(r, condition, how).drop("_rate_code")
 
 
 def class_column() -> Column:

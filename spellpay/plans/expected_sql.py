@@ -642,3 +642,32 @@ FROM (
     max(speldur - CASE spell_class WHEN 'non-elective' THEN c_trim_nelec ELSE c_trim_oelec END) AS excess
   FROM priced WHERE spell_class NOT IN ('daycase', 'outpatient') GROUP BY ALL)
 WHERE excess IS NOT NULL GROUP BY ALL"""
+
+
+CONTINUOUS_STAYS_SQL = pricing_stages(False, _STAY_PROVIDERS_CTE, """stays AS (
+  SELECT DISTINCT hesid, spell, CAST(spelstart AS DATE) AS a, greatest(CAST(spelstart AS DATE), CAST(spelend AS DATE)) AS b
+  FROM spells
+)""", """heads AS (
+  SELECT hesid, a AS start_date, (SELECT min(n.a) FROM stays n WHERE n.hesid = s.hesid AND n.a > s.a AND NOT EXISTS (
+    SELECT 1 FROM stays m WHERE m.hesid = n.hesid AND m.a < n.a AND m.b >= n.a)) AS next_start
+  FROM stays s WHERE NOT EXISTS (SELECT 1 FROM stays m WHERE m.hesid = s.hesid AND m.a < s.a AND m.b >= s.a)
+  GROUP BY ALL
+)""") + """SELECT h.hesid, h.start_date, max(s.b) AS end_date, CAST(max(s.b) - h.start_date AS INTEGER) AS days,
+  count(*) AS spells, count(DISTINCT p.code) AS providers, CAST(sum(t.total) AS DECIMAL(38,4)) AS total_payment
+FROM heads h JOIN stays s ON s.hesid = h.hesid AND s.a >= h.start_date AND (h.next_start IS NULL OR s.a < h.next_start)
+LEFT JOIN stay_providers p ON p.hesid = s.hesid AND p.spell = s.spell
+LEFT JOIN (SELECT hesid, spell, sum(final_payment) AS total FROM recorded GROUP BY ALL) t ON t.hesid = s.hesid AND t.spell = s.spell
+GROUP BY h.hesid, h.start_date"""
+
+BEDS_OCCUPIED_BY_NIGHT_SQL = with_stages(CHECKED_EPISODES_CTES, SPELLS_CTE, """nights AS (
+  SELECT hesid, spell, CAST(unnest(range(a, b, INTERVAL 1 DAY)) AS DATE) AS night FROM (
+    SELECT DISTINCT hesid, spell, CAST(spelstart AS DATE) AS a, CAST(spelend AS DATE) AS b FROM spells)
+)""", """under_way AS (
+  SELECT n.hesid, n.spell, night, coalesce(max(epiorder) FILTER (CAST(epistart AS DATE) <= night), min(epiorder)) AS epiorder
+  FROM nights n JOIN episodes e ON e.hesid = n.hesid AND e.spell = n.spell GROUP BY ALL
+)""", """codes AS (
+  SELECT try_cast(trim(hesid) AS BIGINT) AS hesid, try_cast(trim(spell) AS BIGINT) AS spell,
+    try_cast(trim(epiorder) AS BIGINT) AS epiorder, min(nullif(upper(trim(procode)), '')) AS code
+  FROM episode_providers GROUP BY ALL
+)""") + """SELECT coalesce(code, 'unknown') AS provider_code, night, count(DISTINCT u.hesid) AS beds
+FROM under_way u LEFT JOIN codes c ON c.hesid = u.hesid AND c.spell = u.spell AND c.epiorder = u.epiorder GROUP BY ALL"""

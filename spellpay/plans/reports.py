@@ -373,17 +373,24 @@ PROVIDER_TABLE = "episode_providers"
 UNKNOWN_PROVIDER = "unknown"
 
 
-def stay_providers(episode_providers: DataFrame) -> DataFrame:
-    """The provider of each stay: that of its first episode, by text rows (hesid, spell, epiorder, procode).
+def typed_providers(episode_providers: DataFrame) -> DataFrame:
+    """(hesid, spell, epiorder, code) of text rows (hesid, spell, epiorder, procode); a blank code is null.
 
-    Among several codes of the first episode the smallest counts, blank ones last.  Rows whose
-    numbers do not convert are ignored.
+    Rows whose numbers do not convert are left out.
     """
     keys = ("hesid", "spell", "epiorder")
     numbers = [
         f"CASE WHEN trim({k}) RLIKE '{INTEGER_PATTERN}' THEN try_cast(trim({k}) AS BIGINT) END AS {k}" for k in keys
     ]
-    rows = episode_providers.selectExpr(*numbers, "nullif(upper(trim(procode)), '') AS code").dropna(subset=list(keys))
+    return episode_providers.selectExpr(*numbers, "nullif(upper(trim(procode)), '') AS code").dropna(subset=list(keys))
+
+
+def stay_providers(episode_providers: DataFrame) -> DataFrame:
+    """The provider of each stay: that of its first episode, by text rows (hesid, spell, epiorder, procode).
+
+    Among several codes of the first episode the smallest counts, blank ones last.
+    """
+    rows = typed_providers(episode_providers)
     first = F.min(F.struct("epiorder", F.col("code").isNull().alias("blank"), "code"))
     return rows.groupBy("hesid", "spell").agg(first.alias("first")).select("hesid", "spell", "first.code")
 
