@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spellpay.llm.storage import written
+from spellpay.llm.text import slices
 
 MARKS = ("<turn>", "<text>", "</turn>")
 ASSISTANT = "assistant"
 #: Strings that must not stand in a text unescaped: the marks, and headings that other chat formats use.
 CONTROLS = re.compile(r"(\\*)(</?turn>|<text>|### (?:User|Assistant|System):|<\|endoftext\|>)")
+#: Text that is encoded at a time, or one longer turn, and turns that are decoded at a time.
+TOGETHER_BYTES, TOGETHER_TURNS = 1 << 18, 512
 TURN_SCHEMA = "conv_id long, turn long, ids array<int>, loss array<boolean>"
 
 
@@ -59,18 +62,20 @@ def format_turns(turns: DataFrame, definition: str) -> DataFrame:
         tokenizer = _tokenizer(definition)
         turn, text, end = range(tokenizer.get_vocab_size(), tokenizer.get_vocab_size() + 3)
         for part in parts:
-            roles, texts = ([x or "" for x in part.column(k).to_pylist()] for k in (2, 3))
-            encoded = tokenizer.encode_batch([escape(x) for x in roles + texts], add_special_tokens=False)
-            ids, masks = [], []
-            for role, a, b in zip(roles, encoded[: len(roles)], encoded[len(roles) :], strict=True):
-                ids.append([turn, *a.ids, text, *b.ids, end])
-                edges = np.zeros(len(ids[-1]), np.int8)
-                if role == ASSISTANT:
-                    edges[len(a.ids) + 2] += 1
-                    edges[-1] -= 1
-                masks.append(np.cumsum(edges) > 0)
-            columns = [part.column(0), part.column(1), pa.array(ids, pa.list_(pa.int32())), pa.array(masks, pa.list_(pa.bool_()))]
-            yield pa.RecordBatch.from_arrays(columns, ["conv_id", "turn", "ids", "loss"])
+            for first, last in slices(part.column(3), TOGETHER_BYTES):
+                rows = part.slice(first, last - first)
+                roles, texts = ([x or "" for x in rows.column(k).to_pylist()] for k in (2, 3))
+                encoded = tokenizer.encode_batch([escape(x) for x in roles + texts], add_special_tokens=False)
+                ids, masks = [], []
+                for role, a, b in zip(roles, encoded[: len(roles)], encoded[len(roles) :], strict=True):
+                    ids.append(np.array([turn, *a.ids, text, *b.ids, end], np.int32))
+                    edges = np.zeros(len(ids[-1]), np.int8)
+                    if role == ASSISTANT:
+                        edges[len(a.ids) + 2] += 1
+                        edges[-1] -= 1
+                    masks.append(np.cumsum(edges) > 0)
+                columns = [rows.column(0), rows.column(1), pa.array(ids, pa.list_(pa.int32())), pa.array(masks, pa.list_(pa.bool_()))]
+                yield pa.RecordBatch.from_arrays(columns, ["conv_id", "turn", "ids", "loss"])
 
     rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", "text")
     return rows.mapInArrow(assemble, TURN_SCHEMA)
@@ -109,7 +114,7 @@ def read_back(formatted: DataFrame, definition: str) -> DataFrame:
         def batch(rows: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names)
 
-        for part in parts:
+        for part in (whole.slice(at, TOGETHER_TURNS) for whole in parts for at in range(0, len(whole), TOGETHER_TURNS)):
             done, pieces = [], []
             for ids, loss in zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True):
                 at = ids.index(mark)

@@ -1,6 +1,6 @@
 """Language identification by sparse multinomial logistic regression on character n-grams.
 
-Runs of one to three bytes are hashed to features, weighted by TF-IDF.  Document frequencies
+Runs of one to three characters are hashed to features, weighted by TF-IDF.  Document frequencies
 come from all training documents; the weights are fitted by follow-the-regularised-leader with
 an elastic-net penalty on a bounded sample of them, and a temperature then calibrates the
 probabilities on a part of the sample that was kept apart.
@@ -27,23 +27,40 @@ SAMPLE = 3200
 HELD_OUT_FOLDS = 5
 UNDETERMINED = "und"
 
-#: Lower-case letters and non-ASCII bytes as they are, everything else as a space.
-_LETTERS = np.full(256, ord(" "), np.uint32)
-_LETTERS[128:] = np.arange(128, 256)
+#: ASCII letters in lower case, everything else in ASCII as a space.
+_LETTERS = np.full(128, ord(" "), np.uint32)
 for _case in (ord("a"), ord("A")):
     _LETTERS[_case : _case + 26] = np.arange(ord("a"), ord("z") + 1)
 
 
+def code_points(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(first byte, code point) of each character of UTF-8 bytes."""
+    at = np.flatnonzero((data & 0xC0) != 0x80)
+    points = data[at].astype(np.uint32)
+    wide = np.flatnonzero(points >= 0xC0)
+    more = 1 + (points[wide] >= 0xE0) + (points[wide] >= 0xF0)
+    values = points[wide] & (0x3F >> more).astype(np.uint32)
+    for step in range(1, 4):
+        longer = more >= step
+        following = data[np.minimum(at[wide[longer]] + step, len(data) - 1)] & 0x3F
+        values[longer] = values[longer] << np.uint32(6) | following
+    points[wide] = values
+    return at, points
+
+
 def counts(texts: pa.Array) -> np.ndarray:
     """(rows, FEATURES) counts of hashed n-grams."""
     data, bounds = utf8(texts)
-    codes, rows = _LETTERS[data], np.repeat(np.arange(len(texts)), np.diff(bounds))
+    at, codes = code_points(data)
+    plain = codes < len(_LETTERS)
+    codes[plain] = _LETTERS[codes[plain]]
+    rows = np.searchsorted(bounds, at, "right") - 1
     found, grams = np.zeros(len(texts) * FEATURES, np.int64), np.zeros(len(codes), np.uint32)
     for size in range(1, LONGEST + 1):
         n = len(codes) - size + 1
         if n <= 0:
             break
-        grams = grams[:n] * np.uint32(257) + codes[size - 1 :]
+        grams = grams[:n] * np.uint32(16777619) + codes[size - 1 :]
         slots = (grams + np.uint32(size)) * np.uint32(2654435761) >> np.uint32(18)
         inside = rows[:n] == rows[size - 1 :]
         found += np.bincount((rows[:n] * FEATURES + slots)[inside], minlength=len(found))

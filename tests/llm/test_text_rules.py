@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from spellpay.llm import filter_audit, quality_rules, spelling_variants
+from spellpay.llm import filter_audit, language_id, quality_rules, spelling_variants
 from spellpay.llm.boosted_trees import fit_trees
 from spellpay.llm.text_statistics import count_texts
 
@@ -162,3 +162,11 @@ def test_quality_rules(spark, docs):
     unlearned = quality_rules.apply_rules(docs, None).collect()
     assert len(unlearned) == docs.count() and all(r["kept"] != r["base_failed"] for r in unlearned)
     assert quality_rules.apply_rules(docs.limit(0), model).count() == 0
+
+
+def test_code_points_and_ngrams_are_those_of_the_text():
+    text = "aé東🙂z\x00ß"
+    at, points = language_id.code_points(np.frombuffer(text.encode(), np.uint8))
+    assert points.tolist() == list(map(ord, text)) and at.tolist() == [len(text[:k].encode()) for k in range(len(text))]
+    found = language_id.counts(pa.array(["東京都", None, "Ab", "ab", "都京東"]))
+    assert found.sum(1).tolist() == [6, 0, 3, 3, 6] and (found[2] == found[3]).all() and (found[0] != found[4]).any()
