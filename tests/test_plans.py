@@ -30,13 +30,16 @@ def test_pricing_is_one_shuffle_and_a_broadcast(spark, sf001):
 
 
 def test_rate_card_over_the_limit_is_not_broadcast(spark, sf001):
-    inputs = pipeline.Inputs.from_dir(spark, sf001)
+    def hinted() -> bool:
+        plan = pipeline.priced_rows(pipeline.Inputs.from_dir(spark, sf001))._jdf.queryExecution().optimizedPlan()
+        return "strategy=broadcast" in plan.toString()
+
+    assert hinted()
     spark.conf.set("spellpay.rates.broadcastMaxRows", "10")
     try:
-        plan = _plan(pipeline.priced_rows(inputs))
+        assert not hinted()
     finally:
         spark.conf.unset("spellpay.rates.broadcastMaxRows")
-    assert "BroadcastHashJoin" not in plan or "AdaptiveSparkPlan" in plan
 
 
 def test_coverage_reuses_the_spell_partitioning(spark, sf001):
