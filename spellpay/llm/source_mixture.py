@@ -21,6 +21,8 @@ WEIGHTS = (1.0, 2.0, 3.0)
 MOST_COPIES = 3
 #: Words of a budget left to dynamic programming, or twice the longest document if that is more.
 LAST_WORDS = 1 << 16
+#: Sums that dynamic programming tells apart at a time, which bounds its memory and time.
+MOST_SUMS = 1 << 18
 #: Documents of one source and length that are ranked together, about.
 RANKED_TOGETHER = 4096
 
@@ -51,11 +53,26 @@ def fill(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     return taken
 
 
+def fill_in_steps(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """fill() for a budget of any size: while it is large, words are counted in coarser units, each length rounded up.
+
+    The sum never exceeds the budget, and what rounding leaves over is filled in finer units.
+    """
+    taken = np.zeros(len(lengths), np.int64)
+    while True:
+        unit = max(1, -(-budget // MOST_SUMS))
+        more = fill(-(-lengths // unit), counts - taken, budget // unit)
+        taken += more
+        budget -= int((lengths * more).sum())
+        if unit == 1 or not more.any():
+            return taken
+
+
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take for a budget of words below the sum of all.
 
     Each length first gives the budget's share of its documents, rounded down, then lengths in a
-    fixed random order give one more, until few words are missing; fill() finds those.
+    fixed random order give one more, until few words are missing; fill_in_steps() finds those.
     """
     total = int((lengths * counts).sum())
     if budget <= 0 or not total:
@@ -67,7 +84,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     more = order[np.cumsum(lengths[order]) <= missing - max(LAST_WORDS, 2 * int(lengths.max()))]
     taken[more] += 1
     missing -= int(lengths[more].sum())
-    taken[order] += fill(lengths[order], (counts - taken)[order], missing)
+    taken[order] += fill_in_steps(lengths[order], (counts - taken)[order], missing)
     return taken
 
 

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from spellpay.llm import filter_audit, language_id, quality_rules, spelling_variants
+from spellpay.llm import filter_audit, language_id, quality_rules, source_mixture, spelling_variants
 from spellpay.llm.boosted_trees import fit_trees
 from spellpay.llm.text_statistics import count_texts
 
@@ -170,3 +170,18 @@ def test_code_points_and_ngrams_are_those_of_the_text():
     assert points.tolist() == list(map(ord, text)) and at.tolist() == [len(text[:k].encode()) for k in range(len(text))]
     found = language_id.counts(pa.array(["東京都", None, "Ab", "ab", "都京東"]))
     assert found.sum(1).tolist() == [6, 0, 3, 3, 6] and (found[2] == found[3]).all() and (found[0] != found[4]).any()
+
+
+def test_budgets_are_met_beside_very_long_texts(monkeypatch):
+    monkeypatch.setattr(source_mixture, "LAST_WORDS", 50)
+    monkeypatch.setattr(source_mixture, "MOST_SUMS", 400)
+    rng = np.random.default_rng(1)
+    for _ in range(40):
+        lengths = np.unique(np.concatenate([rng.integers(1, 60, 12), rng.integers(3_000, 90_000, 3)]))
+        counts = np.where(lengths < 60, 300, rng.integers(1, 4, len(lengths)))
+        budget = int(rng.integers(1, (lengths * counts).sum()))
+        taken = source_mixture.fit_budget(lengths, counts, budget)
+        assert (taken >= 0).all() and (taken <= counts).all()
+        missing = budget - int((lengths * taken).sum())
+        # What is missing is less than any text left over, or the short ones are used up.
+        assert missing >= 0 and (missing < 60 or (taken == counts)[lengths < 60].all())
