@@ -1,7 +1,8 @@
 """Find e-mail and IP addresses, card numbers and phone numbers in texts.
 
-Patterns with checks find the plain forms.  A character tagger, trained on those findings and on
-phone numbers with their country code taken away, finds forms that the patterns miss.  It reads
+Patterns with checks find the plain forms.  A character tagger finds forms that the patterns miss:
+it is trained on the patterns' findings and on the same texts with each finding rewritten as people
+write it to keep it from being copied, or out of habit (REWRITTEN).  It reads
 overlapping windows around every digit and @, without which no such data can be written; the
 windows' findings are reconciled over the whole text, and only add to the patterns' own.
 """
@@ -9,7 +10,7 @@ windows' findings are reconciled over the whole text, and only add to the patter
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 64, 32
 #: Documents whose findings train the tagger, about.
 SAMPLE_DOCUMENTS = 8000
+#: Windows of one document that train the tagger: at most so many with a finding, and as many without.
+WINDOWS_EACH = 16
 #: Windows tagged at a time.
 TOGETHER = 1024
 
@@ -33,8 +36,14 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_COUNTRY = re.compile(r"\+[0-9]+[ .-]")
 _TRIGGER = re.compile(r"[0-9@]")
+#: A form of each kind that its pattern misses, made from one that it finds.
+REWRITTEN: dict[str, Callable[[str], str]] = {
+    "email": lambda found: found.replace("@", " @ "),
+    "ip": lambda found: found.replace(".", "[.]"),
+    "card": lambda found: ".".join(re.findall("[0-9]{1,4}", _digits(found))),
+    "phone": lambda found: re.sub(r"^\+[0-9]+[ .-]", "", found),
+}
 
 Span = tuple[str, int, int]
 
@@ -106,21 +115,29 @@ def _tags(spans: list[Span], length: int) -> np.ndarray:
     return tags
 
 
-def examples(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Windows of codes and tags from a text, and again with the country codes of phones taken away."""
-    spans = plain_spans(text)
-    shorter, moved, cut = text, [], 0
+def rewritten(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
+    """The text with each of its spans in the form that patterns miss, and where they are then."""
+    pieces, moved, length, done = [], [], 0, 0
     for kind, start, end in sorted(spans, key=lambda s: s[1]):
-        country = _COUNTRY.match(text, start, end) if kind == "phone" else None
-        gone = len(country[0]) if country else 0
-        shorter = shorter[: start - cut] + shorter[start - cut + gone :]
-        moved.append((kind, start - cut, end - cut - gone))
-        cut += gone
-    for version, own in ((text, spans), *([(shorter, moved)] if cut else [])):
+        if start >= done:
+            form = REWRITTEN[kind](text[start:end])
+            length += start - done
+            moved.append((kind, length, length + len(form)))
+            pieces += [text[done:start], form]
+            length, done = length + len(form), end
+    return "".join([*pieces, text[done:]]), moved
+
+
+def examples(text: str, seed: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Windows of codes and tags from a text, and again with its findings rewritten; of a long text a random few."""
+    spans, rng = plain_spans(text), np.random.default_rng(seed)
+    for version, own in ((text, spans), *([rewritten(text, spans)] if spans else [])):
         found = _padded(version)
-        tags = _tags(own, len(found))
-        for at in windows(version):
-            yield found[at : at + WINDOW], tags[at : at + WINDOW]
+        tags, starts = _tags(own, len(found)), np.array(windows(version), np.int64)
+        marked = np.array([tags[at : at + WINDOW].any() for at in starts], bool)
+        for some in (starts[marked], starts[~marked]):
+            for at in rng.permutation(some)[:WINDOWS_EACH]:
+                yield found[at : at + WINDOW], tags[at : at + WINDOW]
 
 
 def reconcile(found: list[Span]) -> list[Span]:
@@ -178,13 +195,13 @@ def train(docs: DataFrame) -> Tagger | None:
     def gather(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                own = list(examples(text))
+                own = list(examples(text, abs(doc_id or 0)))
                 if own:
-                    columns = [pa.array([doc_id] * len(own)), *(pa.array([x[k].tolist() for x in own]) for k in (0, 1))]
+                    columns = [pa.array([doc_id] * len(own), pa.int64()), *(pa.array([x[k].astype(np.int16) for x in own]) for k in (0, 1))]
                     yield pa.RecordBatch.from_arrays(columns, ["doc_id", "codes", "tags"])
 
     sample = docs.where(share("doc_id") < SAMPLE_DOCUMENTS / max(1, docs.count())).where(F.col("text").rlike("[0-9@]"))
-    rows = sample.select("doc_id", "text").mapInArrow(gather, "doc_id long, codes array<long>, tags array<long>").toPandas()
+    rows = sample.select(F.col("doc_id").cast("long"), "text").mapInArrow(gather, "doc_id long, codes array<short>, tags array<short>").toPandas()
     rows = rows.sort_values("doc_id", kind="stable")
     tags = np.stack(rows["tags"]) if len(rows) else np.zeros((0, WINDOW), int)
     if not tags.any():

@@ -77,6 +77,37 @@ def test_personal_data_patterns(spark):
         assert row["spans"] == row["plain"]
 
 
+def personal_text(rng: random.Random) -> str:
+    """Words around one made-up address or number of each kind, in random order."""
+    card = "4" + "".join(rng.choices("0123456789", k=14))
+    card += next(d for d in "0123456789" if check_digit_right(card + d))
+    found = [
+        f"{rng.choice(['ann', 'bo', 'kim'])}.{rng.randrange(99)}@mail{rng.randrange(9)}.example.com",
+        ".".join(str(rng.randrange(256)) for _ in range(4)),
+        card,
+        f"+1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}",
+    ]
+    rng.shuffle(found)
+    # A number beside another would make one longer number for the patterns.
+    return " ".join(word for one in found for word in (*rng.choices(["the", "of", "call", "or", "12", "3.5", "year"], k=8), "to", one, "and"))
+
+
+def test_tagger_finds_forms_that_patterns_miss(spark):
+    rng = random.Random(7)
+    tagger = personal_data.train(table(spark, ODD_TEXTS + [personal_text(rng) for _ in range(400)]))
+    asked = [personal_text(rng) for _ in range(100)]
+    changed = [personal_data.rewritten(text, personal_data.plain_spans(text)) for text in asked]
+    assert all(text[s[1] : s[2]].count("@") == (s[0] == "email") for text, own in changed for s in own)
+    missed = [set(own) - set(personal_data.plain_spans(text)) for text, own in changed]
+    found = [set(spans) for _, spans in personal_data.all_spans([text for text, _ in changed], tagger)]
+    for kind in personal_data.KINDS:
+        sought = [{s for s in own if s[0] == kind} for own in missed]
+        assert sum(map(len, sought)) >= 90
+        assert sum(len(a & b) for a, b in zip(sought, found, strict=True)) >= 0.8 * sum(map(len, sought)), kind
+    untouched = list(personal_data.all_spans(asked, tagger))
+    assert sum(len(spans) - len(plain) for plain, spans in untouched) <= 4
+
+
 def targets_by_definition(sizes: dict[str | None, int], weights=(1, 2, 3)) -> dict[str | None, float]:
     ordered = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[k % 3] for k, s in enumerate(ordered)}
