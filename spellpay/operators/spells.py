@@ -21,7 +21,7 @@ any of the three aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spellpay.functions.payment import length_of_stay
@@ -32,13 +32,17 @@ SPELL_KEY = ("hesid", "spell")
 EPISODE_ORDER = ("epiorder", "epiend", "admidate", "admimeth", "admiage", "classpat")
 
 
-def build_spells(episodes: DataFrame) -> DataFrame:
-    """One row per (hesid, spell, HRGcode) from valid typed episodes."""
+def build_spells(episodes: DataFrame, **totals: Column) -> DataFrame:
+    """One row per (hesid, spell, HRGcode) from valid typed episodes.
+
+    totals are further aggregates over each stay's episodes, added as columns.
+    """
     order = F.struct(*EPISODE_ORDER)
     per_spell = episodes.groupBy(*SPELL_KEY).agg(
         F.min(order).alias("first"),
         F.max(order).alias("last"),
         F.collect_set("HRGcode").alias("codes"),
+        *(total.alias(name) for name, total in totals.items()),
     )
     return per_spell.select(
         "spell",
@@ -50,7 +54,8 @@ def build_spells(episodes: DataFrame) -> DataFrame:
         length_of_stay(F.col("first.admidate"), F.col("last.epiend")).alias("speldur"),
         F.col("first.admimeth").alias("admimeth"),
         F.col("first.classpat").alias("classpat"),
-    ).select(*SPELL_COLUMNS)
+        *totals,
+    ).select(*SPELL_COLUMNS, *totals)
 
 
 def spell_ends(spells: DataFrame) -> DataFrame:

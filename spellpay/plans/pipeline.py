@@ -12,6 +12,7 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spellpay.functions.payment import AS_WRITTEN
 from spellpay.operators import conform, pricing, rates, spells
@@ -81,3 +82,14 @@ def matched_rows(inputs: Inputs, mode: str = AS_WRITTEN, strict: bool = False, b
 def priced_rows(inputs: Inputs, mode: str = AS_WRITTEN, strict: bool = False) -> DataFrame:
     """Every (spell row, matching rate row) with class, payment parts and reason."""
     return pricing.price_matched(matched_rows(inputs, mode, strict), mode)
+
+
+def stay_totals(inputs: Inputs) -> DataFrame:
+    """One row (hesid, spell, spelstart, spelend, admimeth, total_payment) for each stay; the total is null without recorded payment."""
+    matched = pricing.match_rates(spell_rows(inputs), rate_card(inputs), rate_rows_bound=inputs.sheet_rows(), how="left")
+    paid = F.col("dt_effect").isNotNull() & F.col("reason").isNull()
+    # A stay's rows differ in their code and rates only.
+    return pricing.price_matched(matched).groupBy("hesid", "spell").agg(
+        *(F.min(c).alias(c) for c in ("spelstart", "spelend", "admimeth")),
+        F.sum(F.when(paid, F.col("final_payment"))).cast("decimal(38,4)").alias("total_payment"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spellpay.operators import pricing, spells
+from spellpay.operators import spells
 from spellpay.operators.runs import overlapping_runs
 from spellpay.plans import pipeline
 from spellpay.plans.pipeline import Inputs
@@ -13,23 +13,10 @@ from spellpay.plans.reports import PROVIDER_TABLE, TOTAL, UNKNOWN_PROVIDER, stay
 from spellpay.sources.readers import table_path
 
 
-def stay_totals(inputs: Inputs) -> DataFrame:
-    """One row (hesid, spell, spelstart, spelend, total_payment) for each stay; the total is null without recorded payment."""
-    matched = pricing.match_rates(
-        pipeline.spell_rows(inputs), pipeline.rate_card(inputs), rate_rows_bound=inputs.sheet_rows(), how="left"
-    )
-    paid = F.col("dt_effect").isNotNull() & F.col("reason").isNull()
-    return pricing.price_matched(matched).groupBy("hesid", "spell").agg(
-        F.min("spelstart").alias("spelstart"),
-        F.min("spelend").alias("spelend"),
-        F.sum(F.when(paid, F.col("final_payment"))).cast(TOTAL).alias("total_payment"),
-    )
-
-
 def join_stays(stays: DataFrame, providers: DataFrame) -> DataFrame:
     """Stays of a patient that share a calendar date, also through others, as one row with all their payments.
 
-    stays is as from :func:`stay_totals`, providers as from ``stay_providers``.  A stay covers the dates from its start
+    stays is as from :func:`pipeline.stay_totals`, providers as from ``stay_providers``.  A stay covers the dates from its start
     to its end, only its start if it ends before.
     """
     first = F.to_date("spelstart")
@@ -58,7 +45,7 @@ def join_stays(stays: DataFrame, providers: DataFrame) -> DataFrame:
 def continuous_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time a patient was in hospital, from entering to leaving, whatever transfers lie between."""
     providers = stay_providers(spark.read.parquet(table_path(data_dir, PROVIDER_TABLE)))
-    return join_stays(stay_totals(Inputs.from_dir(spark, data_dir)), providers)
+    return join_stays(pipeline.stay_totals(Inputs.from_dir(spark, data_dir)), providers)
 
 
 def episode_nights(episodes: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from spellpay.operators import conform, intervals, pricing, spells
 from spellpay.plans import pipeline
 from spellpay.plans.pipeline import Inputs
 from spellpay.schemas import EPISODE_COLUMNS, EPISODE_RULES, SHEET_SHORT_NAMES
+from spellpay.sources import sinks
 
 ROWS_MARKER = "__rows__"
 FINISHED_EPISODE = 3
@@ -212,22 +213,18 @@ def continuity_gaps(episodes: DataFrame) -> DataFrame:
 
 
 def unfinished_episode_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stays with an episode not marked finished, and whether the stay is still paid."""
+    """Stays with an episode not marked finished, and whether the stay is still paid.
+
+    Only those stays are priced, from the same pass over the extract that finds them.
+    """
     inputs = _inputs(spark, data_dir)
-    unfinished = (
-        distinct_episodes(inputs)
-        .where(F.col("epistat") != FINISHED_EPISODE)
-        .groupBy("hesid", "spell")
-        .agg(F.count(F.lit(1)).alias("unfinished_episodes"))
-    )
-    paid = (
-        pricing.recorded_payments(pipeline.priced_rows(inputs))
-        .select("hesid", "spell")
-        .distinct()
-        .withColumn("priced", F.lit(True))
-    )
-    return unfinished.join(paid, ["hesid", "spell"], "left").select(
-        "hesid", "spell", "unfinished_episodes", F.coalesce("priced", F.lit(False)).alias("priced")
+    episodes = pipeline.valid_episodes(inputs)
+    unfinished = F.count_distinct(F.when(F.col("epistat") != FINISHED_EPISODE, F.struct(*episodes.columns)))
+    stays = spells.build_spells(episodes, unfinished_episodes=unfinished).where("unfinished_episodes > 0")
+    matched = pricing.match_rates(stays, pipeline.rate_card(inputs), rate_rows_bound=inputs.sheet_rows(), how="left")
+    paid = F.col("dt_effect").isNotNull() & F.col("reason").isNull()
+    return pricing.price_matched(matched).groupBy("hesid", "spell").agg(
+        F.max("unfinished_episodes").alias("unfinished_episodes"), F.bool_or(paid).alias("priced")
     )
 
 
@@ -324,13 +321,11 @@ def emergency_readmissions(spark: SparkSession, data_dir: str, within_days: int
     Each prior stay is keyed by the week of its discharge; each emergency
     stay probes the few weeks its look-back window spans, so it meets only
     stays discharged around that window and no patient's stays are paired
-    all against all.
+    all against all.  The stays are written once with their payments, as both sides read them.
     """
     from spellpay.functions.classify import EMERGENCY_METHODS
 
-    inputs = _inputs(spark, data_dir)
-    spell_rows = pipeline.spell_rows(inputs)
-    stays = spell_rows.select("hesid", "spell", "spelstart", "spelend", "admimeth").dropDuplicates(["hesid", "spell"])
+    stays = sinks.written_once(pipeline.stay_totals(_inputs(spark, data_dir)), "emergency_readmissions")
     prior = stays.select(
         "hesid",
         F.col("spell").alias("prior_spell"),
@@ -342,6 +337,7 @@ def emergency_readmissions(spark: SparkSession, data_dir: str, within_days: int
         "hesid",
         "spell",
         "spelstart",
+        "total_payment",
         F.explode(intervals.weeks_between(F.date_sub(start_day, within_days), start_day)).alias("week"),
     )
     days = F.datediff(F.to_date("spelstart"), F.to_date("prior_end"))
@@ -351,14 +347,11 @@ def emergency_readmissions(spark: SparkSession, data_dir: str, within_days: int
         & days.between(0, within_days)
     )
     latest = pairs.groupBy("hesid", "spell").agg(
-        F.max(F.struct("prior_end", "prior_spell")).alias("p"), F.first("spelstart").alias("spelstart")
-    )
-    paid = (
-        pricing.recorded_payments(pipeline.priced_rows(inputs))
-        .groupBy("hesid", "spell")
-        .agg(F.sum("final_payment").cast("decimal(38,4)").alias("readmission_payment"))
+        F.max(F.struct("prior_end", "prior_spell")).alias("p"),
+        F.first("spelstart").alias("spelstart"),
+        F.first("total_payment").alias("readmission_payment"),
     )
-    return latest.join(paid, ["hesid", "spell"], "left").select(
+    return latest.select(
         "hesid",
         "spell",
         F.col("p.prior_spell").alias("prior_spell"),

@@ -291,20 +291,22 @@ def payment_mode_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_totals_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline totals of a pricing run in both modes."""
+    """Headline totals of a pricing run in both modes, from one pass over the extract."""
     inputs = _inputs(spark, data_dir)
-    spell_rows = pipeline.spell_rows(inputs).agg(F.count(F.lit(1)).alias("spell_rows"))
-    priced = _both_modes_priced(inputs)
-    totals = priced.agg(
-        F.count(F.lit(1)).alias("matched_rows"),
-        F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("w_rows"),
-        F.sum(F.when(F.col("reason").isNull(), F.col("final_payment"))).alias("w_total"),
-        F.count(F.when(F.col("c_reason").isNull(), F.lit(1))).alias("c_rows"),
-        F.sum(F.when(F.col("c_reason").isNull(), F.col("c_final_payment"))).alias("c_total"),
-    )
-    # Two one-row aggregates side by side: stacked, then folded into one row.
-    both = spell_rows.unionByName(totals, allowMissingColumns=True)
-    one = both.agg(*[F.max(c).alias(c) for c in both.columns])
+    # A spell row meets every copy of its code's rate row; it is counted with the first.
+    copies = Window.partitionBy("HRGcode", "dt_effect").orderBy("HRGcode")
+    card = rates.build_rate_card_both_modes(inputs.sheets, inputs.periods).withColumn("copy", F.row_number().over(copies))
+    matched = pricing.match_rates(pipeline.spell_rows(inputs), card, rate_rows_bound=inputs.sheet_rows(), how="left")
+    priced = pricing.price_matched_both_modes(matched)
+    written, corrected = (F.col("dt_effect").isNotNull() & F.col(c).isNull() for c in ("reason", "c_reason"))
+    one = priced.agg(
+        F.count_if(F.coalesce("copy", F.lit(1)) == 1).alias("spell_rows"),
+        F.count("dt_effect").alias("matched_rows"),
+        F.count_if(written).alias("w_rows"),
+        F.sum(F.when(written, F.col("final_payment"))).alias("w_total"),
+        F.count_if(corrected).alias("c_rows"),
+        F.sum(F.when(corrected, F.col("c_final_payment"))).alias("c_total"),
+    )
     modes = F.explode(
         F.array(
             *[

@@ -71,6 +71,13 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """df as a new table of a job, for results that read it more than once."""
+    path = f"{output_root(df.sparkSession)}/{job}/{uuid.uuid4().hex}"
+    replace_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_clustered(df: DataFrame, path: str, keys: tuple[str, ...], partitions: int | None = None) -> None:
     """Write df range-partitioned and sorted by keys, so files and rows follow key order.
 
