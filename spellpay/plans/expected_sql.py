@@ -671,3 +671,45 @@ BEDS_OCCUPIED_BY_NIGHT_SQL = with_stages(CHECKED_EPISODES_CTES, SPELLS_CTE, """n
   FROM episode_providers GROUP BY ALL
 )""") + """SELECT coalesce(code, 'unknown') AS provider_code, night, count(DISTINCT u.hesid) AS beds
 FROM under_way u LEFT JOIN codes c ON c.hesid = u.hesid AND c.spell = u.spell AND c.epiorder = u.epiorder GROUP BY ALL"""
+
+LIKELY_HRG_CODES_SQL = with_stages(CHECKED_EPISODES_CTES, SHEETS_CTE, rate_rows_cte(), """used AS (
+  SELECT HRGcode, count(DISTINCT (hesid, spell)) AS spells FROM episodes GROUP BY HRGcode
+)""", """pairs AS (
+  SELECT u.HRGcode, r.HRGcode AS near_code, levenshtein(u.HRGcode, r.HRGcode) AS slips, coalesce(k.spells, 0) AS near_spells
+  FROM used u CROSS JOIN (SELECT DISTINCT HRGcode FROM rate_card) r LEFT JOIN used k ON k.HRGcode = r.HRGcode
+)""", """ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY HRGcode ORDER BY slips, near_spells DESC, near_code) AS place,
+    count(*) OVER (PARTITION BY HRGcode) AS candidates
+  FROM pairs WHERE slips <= 2
+)""") + """SELECT u.HRGcode, u.spells, b.near_code AS likely_code, b.slips, coalesce(b.candidates, 0) AS candidates
+FROM used u LEFT JOIN ranked b ON b.HRGcode = u.HRGcode AND b.place = 1
+WHERE u.HRGcode NOT IN (SELECT HRGcode FROM rate_card)"""
+
+FREQUENT_CODE_SEQUENCES_SQL = with_stages(CHECKED_EPISODES_CTES, SPELLS_CTE, """days AS MATERIALIZED (
+  SELECT DISTINCT hesid, HRGcode AS code, CAST(spelstart AS DATE) AS day FROM spells
+)""", """sequences AS (
+  SELECT [code] AS codes, hesid FROM days
+  UNION ALL SELECT [a.code, b.code], hesid FROM days a JOIN days b USING (hesid) WHERE a.day < b.day
+  UNION ALL SELECT [a.code, b.code, c.code], hesid FROM days a JOIN days b USING (hesid) JOIN days c USING (hesid)
+  WHERE a.day < b.day AND b.day < c.day
+)""") + """SELECT codes, count(DISTINCT hesid) AS patients FROM sequences GROUP BY codes
+HAVING patients >= greatest(2, ceil(0.005 * (SELECT count(DISTINCT hesid) FROM days)))"""
+
+STAY_LENGTH_SURVIVAL_SQL = with_stages(CHECKED_EPISODES_CTES, SPELLS_CTE, """endings AS (
+  SELECT hesid, spell, arg_max(epistat IS DISTINCT FROM 3, position) AS still_in FROM (
+    SELECT *, row_number() OVER (PARTITION BY hesid, spell
+      ORDER BY epiorder NULLS FIRST, epiend NULLS FIRST, admidate NULLS FIRST, admimeth NULLS FIRST,
+               admiage NULLS FIRST, classpat NULLS FIRST, epistat IS DISTINCT FROM 3) AS position
+    FROM episodes
+  ) GROUP BY hesid, spell
+)""", """stays AS (
+  SELECT HRGcode, speldur, still_in FROM spells JOIN endings USING (hesid, spell) WHERE speldur >= 0
+)""", """ends AS (
+  SELECT HRGcode, speldur AS days, count(*) AS discharged FROM stays WHERE NOT still_in GROUP BY ALL
+)""", """steps AS (
+  SELECT e.*, (SELECT count(*) FROM stays s WHERE s.HRGcode = e.HRGcode AND s.speldur >= e.days) AS at_risk FROM ends e
+)""") + """SELECT HRGcode, days, at_risk, discharged,
+  product(1 - discharged / at_risk) OVER w AS share_longer,
+  CASE WHEN at_risk > discharged THEN product(1 - discharged / at_risk) OVER w
+    * sqrt(sum(CASE WHEN at_risk > discharged THEN discharged / (at_risk * (at_risk - discharged)) END) OVER w) END AS standard_error
+FROM steps WINDOW w AS (PARTITION BY HRGcode ORDER BY days)"""

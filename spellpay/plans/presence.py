@@ -1,4 +1,4 @@
-"""When patients were in hospital: stays that follow on from one another, and beds filled each night."""
+"""When patients were in hospital: stays that follow on from one another, beds filled each night, and how long stays last."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from spellpay.operators import spells
 from spellpay.operators.runs import overlapping_runs
 from spellpay.plans import pipeline
 from spellpay.plans.pipeline import Inputs
+from spellpay.plans.quality import FINISHED_EPISODE
 from spellpay.plans.reports import PROVIDER_TABLE, TOTAL, UNKNOWN_PROVIDER, stay_providers, typed_providers
 from spellpay.sources.readers import table_path
 
@@ -104,3 +105,36 @@ def beds_occupied_by_night(spark: SparkSession, data_dir: str) -> DataFrame:
     """The beds that each provider had occupied on every night."""
     providers = typed_providers(spark.read.parquet(table_path(data_dir, PROVIDER_TABLE)))
     return count_beds(episode_nights(pipeline.valid_episodes(Inputs.from_dir(spark, data_dir))), providers)
+
+
+def share_still_in(stays: DataFrame) -> DataFrame:
+    """How large a share of each code's stays lasts longer than so many days, though some aren't over yet.
+
+    stays is (HRGcode, speldur, still_in).  A stay not over counts among those in hospital for as long as it is known to
+    have lasted (the Kaplan-Meier estimate, with Greenwood's standard error, null once all have left).  One row for each number of days after
+    which a stay of the code ended; negative lengths are left out.
+
+    Stays are counted by code and length first, so what a task puts in order is at most a row for each length.
+    """
+    lengths = stays.where("speldur >= 0").groupBy("HRGcode", F.col("speldur").alias("days")).agg(
+        F.count(F.lit(1)).alias("stays"), F.count_if(~F.col("still_in")).alias("discharged")
+    )
+    order = Window.partitionBy("HRGcode").orderBy("days")
+    at_risk = F.sum("stays").over(Window.partitionBy("HRGcode").orderBy(F.desc("days")))
+    left, stayed = F.col("discharged"), F.col("at_risk") - F.col("discharged")
+    steps = lengths.withColumn("at_risk", at_risk).withColumns({
+        # Only at the greatest length can all have left.
+        "share": F.when(stayed == 0, 0.0).otherwise(F.exp(F.sum(F.when(stayed > 0, F.log(stayed / F.col("at_risk")))).over(order))),
+        "spread": F.when(stayed > 0, F.sum(F.when(stayed > 0, left / (F.col("at_risk") * stayed))).over(order)),
+    })
+    return steps.where("discharged > 0").select(
+        "HRGcode", "days", "at_risk", "discharged", F.col("share").alias("share_longer"), (F.col("share") * F.sqrt("spread")).alias("standard_error")
+    )
+
+
+def stay_length_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each code's stays that last longer than so many days; a stay whose last episode is unfinished isn't over."""
+    episodes = pipeline.valid_episodes(Inputs.from_dir(spark, data_dir))
+    unfinished = F.coalesce(F.col("epistat") != FINISHED_EPISODE, F.lit(True)).alias("unfinished")
+    last = F.max(F.struct(*spells.EPISODE_ORDER, unfinished))["unfinished"]
+    return share_still_in(spells.build_spells(episodes, still_in=last))
