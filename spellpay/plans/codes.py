@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spellpay.operators import pricing
 from spellpay.plans import pipeline
 from spellpay.plans.pipeline import Inputs
 from spellpay.sources import sinks
@@ -88,25 +90,25 @@ def frequent_sequences(stays: DataFrame, share: float = FREQUENT_SHARE, longest:
     """
     least = max(2, math.ceil(share * stays.agg(F.count_distinct("hesid")).first()[0]))
 
+    found = []
+
     def frequent(rows: DataFrame) -> DataFrame:
-        """The rows, one a patient and sequence, of frequent sequences, kept as a table as each is read again."""
+        """The rows, one a patient and sequence, of frequent sequences, which are added to those found."""
         rows = sinks.written_once(rows, "frequent_sequences")
-        return rows.join(rows.groupBy("codes").count().where(F.col("count") >= least).select("codes"), "codes", "left_semi")
+        counts = sinks.written_once(rows.groupBy("codes").agg(F.count(F.lit(1)).alias("patients")).where(F.col("patients") >= least), "frequent_sequences")
+        found.append(counts)
+        # Few sequences are frequent; sent to the rows, a very common one doesn't gather its patients in one task.
+        return rows.join(pricing.guarded_broadcast(counts.select("codes"), counts.count()), "codes", "left_semi")
 
     dated = stays.where("HRGcode IS NOT NULL AND day IS NOT NULL").groupBy("hesid", "HRGcode").agg(F.sort_array(F.collect_set("day")).alias("days"))
     single = frequent(dated.select("hesid", F.array("HRGcode").alias("codes"), F.col("days")[0].alias("reached"), "days"))
     steps = single.select("hesid", F.col("codes")[0].alias("next"), "days")
     level = single.drop("days")
-    levels = [level]
     for _ in range(longest - 1):
         later = F.get(F.filter("days", lambda day: day > F.col("reached")), F.lit(0))
         grown = level.join(steps, "hesid").select("hesid", F.concat("codes", F.array("next")).alias("codes"), later.alias("reached"))
         level = frequent(grown.where("reached IS NOT NULL"))
-        levels.append(level)
-    found = levels[0]
-    for level in levels[1:]:
-        found = found.unionByName(level)
-    return found.groupBy("codes").agg(F.count(F.lit(1)).alias("patients"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def frequent_code_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
