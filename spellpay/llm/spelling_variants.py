@@ -83,6 +83,14 @@ def _without_quarters(length: Column) -> Column:
     ))
 
 
+def _shuffled(df: DataFrame) -> DataFrame:
+    """df, to be joined by a shuffle, since it grows with the vocabulary.
+
+    The size of a file of words says little of the keys made from them, so they could be sent to every task by way of the driver.
+    """
+    return df.hint("merge")
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """(word, n, near, near_n) for each word of (word, n), which must be distinct, and each word one edit away.
 
@@ -95,7 +103,7 @@ def near_words(words: DataFrame) -> DataFrame:
     grams = words.select("word", "n", F.explode(F.concat(own, more)).alias("key"))
     same_length = F.char_length("longer") == F.char_length("word")
     pairs = (
-        cut.join(grams, "key")
+        _shuffled(cut).join(grams, "key")
         .where((~same_length | (F.col("longer") > F.col("word"))) & (F.levenshtein("longer", "word", 1) == 1))
         .select("longer", "longer_n", "word", "n").distinct()
     )
@@ -115,7 +123,7 @@ def follow_forms(forms: DataFrame, location: str) -> DataFrame:
         turn += 1
         ahead = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
         links = written(
-            links.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")),
+            links.join(_shuffled(ahead), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")),
             f"{location}/turn={turn}",
         )
         if links.where("moved").isEmpty():
@@ -133,7 +141,7 @@ def group_variants(words: DataFrame, location: str) -> DataFrame:
     found = near_words(words).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best.alias("best"))
     enough = -F.col("best.rank") >= MUCH_COMMONER * F.col("n")
     led = written(
-        words.join(found, "word", "left").select(
+        words.join(_shuffled(found), "word", "left").select(
             "word",
             F.when(enough, F.col("best.form")).alias("form"),
             "n",
@@ -143,7 +151,7 @@ def group_variants(words: DataFrame, location: str) -> DataFrame:
         f"{location}/forms",
     )
     roots = follow_forms(led.where("form is not null"), f"{location}/roots")
-    return led.join(roots, "word", "left").select(
+    return led.join(_shuffled(roots), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
 

@@ -14,6 +14,7 @@ import pytest
 
 from spellpay.llm import filter_audit, language_id, quality_rules, source_mixture, spelling_variants
 from spellpay.llm.boosted_trees import fit_trees
+from spellpay.llm.storage import written
 from spellpay.llm.text_statistics import count_texts
 
 RANDOM = random.Random(4)
@@ -100,6 +101,13 @@ def edits(a: str, b: str) -> bool:
     return any(a[:i] + a[i + 1 :] == b for i in range(len(a)))
 
 
+def test_keys_of_words_are_joined_by_shuffle(spark, capsys):
+    words = written(spark.createDataFrame([("letter", 9), ("leter", 3)], "word string, n long"), location())
+    spelling_variants.near_words(words).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_spelling_variants_equal_brute_force(spark):
     stems = ["".join(RANDOM.choices("abé", k=k)) for k in (4, 5, 6, 7, 8, 9, 12) for _ in range(25)]
     text = " ".join(w.upper() if RANDOM.random() < 0.2 else w for w in stems for _ in range(RANDOM.choice([1, 3, 4, 7, 20])))
