@@ -23,7 +23,7 @@ RUN_SCHEMA = f"hesid long, spell short, total_payment {TOTAL}, recorded_from dat
 def payment_totals(episodes: DataFrame, rate_card: DataFrame, rate_rows_bound: int | None = None) -> DataFrame:
     """(hesid, spell, total_payment) of the stays with a recorded payment, from valid typed episodes."""
     priced = pricing.price_spells_bounded(spells.build_spells(episodes), rate_card, rate_rows_bound=rate_rows_bound)
-    return pricing.recorded_payments(priced).groupBy(*SPELL_KEY).agg(F.sum("final_payment").cast(TOTAL).alias("total_payment"))
+    return pricing.recorded_payments(pricing.counted(priced)).groupBy(*SPELL_KEY).agg(F.sum("final_payment").cast(TOTAL).alias("total_payment"))
 
 
 class PaymentHistory:

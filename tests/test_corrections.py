@@ -14,7 +14,7 @@ from conftest import spark_rows
 from spellpay import build_rate_card, build_spells, conform_episodes, price_spells
 from spellpay.operators.pricing import recorded_payments
 from spellpay.schemas import EPISODE_COLUMNS, PAYMENT_COLUMNS
-from spellpay.streaming.history import PaymentHistory
+from spellpay.streaming.history import PaymentHistory, payment_totals
 from spellpay.streaming.store import SpellPaymentStore
 from test_golden import EPISODES, SHEET_FIELDS, SHEET_ROWS, episode_row
 
@@ -108,3 +108,10 @@ def test_history_gives_every_extract_back(spark):
         history.record(totals(extracts[0]), days[0])
     history.record(totals(extracts[0]).limit(0), date(2018, 7, 1))
     assert history.on_record(date(2018, 7, 1)).count() == 0 and history.rows().where(F.col("recorded_to").isNull()).count() == 0
+
+
+def test_payments_are_computed_before_they_are_filtered(spark, store, capsys):
+    _, episodes, sheets = store
+    payment_totals(conform_episodes(episodes), build_rate_card(sheets)).explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line and "reason" in line]
+    assert filters and not any("CASE" in line for line in filters)
