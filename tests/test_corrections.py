@@ -115,3 +115,10 @@ def test_payments_are_computed_before_they_are_filtered(spark, store, capsys):
     payment_totals(conform_episodes(episodes), build_rate_card(sheets)).explain()
     filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line and "reason" in line]
     assert filters and not any("CASE" in line for line in filters)
+
+
+def test_stays_are_priced_apart_from_the_join(spark, store, capsys):
+    store, episodes, _ = store
+    store._price(conform_episodes(episodes)).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("CollectMetrics pricing_") < plan.index("Join")
