@@ -113,7 +113,7 @@ def test_history_gives_every_extract_back(spark):
 def test_payments_are_computed_before_they_are_filtered(spark, store, capsys):
     _, episodes, sheets = store
     payment_totals(conform_episodes(episodes), build_rate_card(sheets)).explain()
-    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line and "reason" in line]
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter isnull(" in line]
     assert filters and not any("CASE" in line for line in filters)
 
 
